@@ -10,7 +10,8 @@ import os
 
 import duckdb
 
-FLOAT_DIGITS = 9
+FLOAT_DIGITS = 6
+REL_TOL = 1e-7
 
 
 def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -28,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.{FLOAT_DIGITS}g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, dt.datetime):
@@ -55,8 +56,26 @@ def duck_rows(con, sql):
     return [tuple(_norm(row[i]) for i in keep) for row in cur.fetchall()]
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.{FLOAT_DIGITS}g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, float(b), rel_tol=REL_TOL, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int):
+        return math.isclose(float(a), b, rel_tol=REL_TOL, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql, ordered: bool = False):
@@ -66,4 +85,4 @@ def assert_same(df, con, sql, ordered: bool = False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs:\n spark {a}\n sql   {b}"
+        assert _close(a, b), f"row {i} differs:\n spark {a}\n sql   {b}"

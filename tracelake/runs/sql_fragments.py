@@ -75,10 +75,11 @@ SPAN_ORDER = ", ".join(
     ]
 )
 
-# Deduplicated spans: malformed rows dropped, latest copy per event_id.
-DEDUP_CTE = f"""
+def dedup_cte(source: str = "bronze_spans") -> str:
+    """Deduplicated spans: malformed rows dropped, latest copy per event_id."""
+    return f"""
 clean AS (
-  SELECT * FROM bronze_spans
+  SELECT * FROM {source}
   WHERE event_id IS NOT NULL AND trace_id IS NOT NULL AND span_id IS NOT NULL
     AND agent_name IS NOT NULL AND span_kind IS NOT NULL AND start_time IS NOT NULL
 ),
@@ -88,6 +89,9 @@ dedup AS (
   ) WHERE rn = 1
 )"""
 
+
+DEDUP_CTE = dedup_cte()
+
 LLM_CTE = f"""
 llm AS (
   SELECT event_id, trace_id, span_id, span_name, {iso_ts('start_time')} AS start, status,
@@ -126,8 +130,10 @@ root1 AS (
   ) WHERE rn = 1
 )"""
 
-SILVER_CTE = f"""
-{DEDUP_CTE},
+def silver_cte(source: str = "bronze_spans") -> str:
+    """CTEs ending in ``silver``: conversations rebuilt from ``source`` spans."""
+    return f"""
+{dedup_cte(source)},
 {LLM_CTE},
 {ROOTS_CTE},
 silver AS (
@@ -140,6 +146,9 @@ silver AS (
 )"""
 
 
+SILVER_CTE = silver_cte()
+
+
 def hourly_from(source: str) -> str:
     """Hourly rollup over a CTE or view with Silver columns (naive UTC times)."""
     return f"""
