@@ -119,12 +119,15 @@ def schema_drift_report(objects: DataFrame, value_col: str = "value") -> DataFra
     is a broadcast of a constant-size table.
     """
     spark = objects.sparkSession
-    top = objects.select(F.variant_explode(F.col(value_col))).select(
+    def entries(v):
+        return F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
+
+    top = objects.select(entries(F.col(value_col))).select(
         F.col("key").alias("path"), F.col("value")
     )
     nested = (
         top.where(json_type(F.col("value")) == "object")
-        .select(F.col("path").alias("parent"), F.variant_explode(F.col("value")))
+        .select(F.col("path").alias("parent"), entries(F.col("value")))
         .select(F.concat_ws(".", "parent", "key").alias("path"), F.col("value"))
     )
     observed = (

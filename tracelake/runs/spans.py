@@ -130,3 +130,22 @@ FROM t GROUP BY tier"""
 
 
 __all__ = ["DEDUP_CTE", "ISO_RE"]
+
+
+def write_span_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Bronze span written to a new JSON-lines log, read back."""
+    from tracelake.sources import span_log
+    from tracelake.sources.scratch import new_work_dir
+
+    path = f"{new_work_dir(prepare(spark), 'span-log')}/spans"
+    span_log.write_span_log(_bronze(spark, tables_dir), path)
+    return span_log.read_span_log(spark, path)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields raw request bodies add, omit or retype against the span schema."""
+    from tracelake.operators import ingest
+
+    raw = read_table(prepare(spark), tables_dir, "raw_requests")
+    parsed = ingest.missing_required_keys(ingest.parse_bodies(ingest.decode_bodies(raw)))
+    return contract.schema_drift_report(parsed.where(F.col("is_object")), "value")
