@@ -4,7 +4,6 @@ payload previews.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +84,15 @@ def link_spans(spans: DataFrame) -> DataFrame:
     """Each span's parent: the innermost earlier span of its trace enclosing it.
 
     Spans are ordered by start ascending, end descending, kind rank, kind,
-    then span id; span A encloses B when A comes first and ends no earlier.
-    Spans whose start or end does not parse are left out.  The grouping is
-    by trace, and each trace is walked once with a stack in ``O(n log n)``;
-    only five narrow columns travel to the Python worker.
+    then span id; span A encloses B when A comes first and ends no earlier,
+    and B's parent is the last such A.  Spans whose start or end does not
+    parse are left out.
+
+    Spark shuffles the spans by trace and sorts each partition in that order;
+    one pass per partition then walks the rows with a stack of the spans that
+    may still enclose a later one.  The stack holds only open spans, so
+    memory does not grow with the size of a trace, and every span is pushed
+    and popped once.
     """
     timed = spans.select(
         "event_id",
@@ -99,40 +103,35 @@ def link_spans(spans: DataFrame) -> DataFrame:
         F.unix_micros(parse_iso("start_time")).alias("start_us"),
         F.unix_micros(parse_iso("end_time")).alias("end_us"),
     ).where(F.col("start_us").isNotNull() & F.col("end_us").isNotNull())
+    ordered = timed.repartition("trace_id").sortWithinPartitions(
+        "trace_id", "start_us", F.col("end_us").desc(), "kind_rank", "kind", "span_id"
+    )
 
     # Defined here so it is shipped to Python workers by value.
-    def _link_one_trace(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Stack walk over one trace's spans in enclosing order.
-
-        A span's parent is the last earlier span whose end is not before its
-        own.  Spans are visited in order; the stack holds the spans that may
-        still enclose a later one, with non-increasing ends, so each span is
-        pushed and popped at most once.
-        """
-        pdf = pdf.sort_values(
-            ["start_us", "end_us", "kind_rank", "kind", "span_id"],
-            ascending=[True, False, True, True, True],
-            kind="mergesort",
-        )
-        ends = pdf["end_us"].to_numpy()
-        ids = pdf["span_id"].to_numpy(dtype=object)
-        parents = np.empty(len(pdf), dtype=object)
-        stack: list[int] = []
-        for i in range(len(pdf)):
-            while stack and ends[stack[-1]] < ends[i]:
-                stack.pop()
-            parents[i] = ids[stack[-1]] if stack else None
-            stack.append(i)
-        return pd.DataFrame(
-            {
-                "event_id": pdf["event_id"].to_numpy(dtype=object),
-                "trace_id": pdf["trace_id"].to_numpy(dtype=object),
-                "span_id": ids,
-                "derived_parent_span_id": parents,
-            }
-        )
+    def walk(batches):
+        trace, stack = None, []  # stack of (end_us, span_id), ends non-increasing
+        for pdf in batches:
+            traces = pdf["trace_id"].tolist()
+            ends = pdf["end_us"].tolist()
+            ids = pdf["span_id"].tolist()
+            parents = [None] * len(ids)
+            for i, t in enumerate(traces):
+                if t != trace:
+                    trace, stack = t, []
+                while stack and stack[-1][0] < ends[i]:
+                    stack.pop()
+                parents[i] = stack[-1][1] if stack else None
+                stack.append((ends[i], ids[i]))
+            yield pd.DataFrame(
+                {
+                    "event_id": pdf["event_id"],
+                    "trace_id": pdf["trace_id"],
+                    "span_id": pdf["span_id"],
+                    "derived_parent_span_id": pd.Series(parents, dtype=object),
+                }
+            )
 
-    return timed.groupBy("trace_id").applyInPandas(_link_one_trace, LINK_SCHEMA)
+    return ordered.mapInPandas(walk, LINK_SCHEMA)
 
 
 def propagate_errors(spans: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -11,6 +11,8 @@ conversion reject.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,10 +66,20 @@ def missing_required_keys(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _observed(df: DataFrame, stage: str, *metrics) -> DataFrame:
+    """Attach per-run counts (reported with the query's metrics).
+
+    The observation also stops Spark from pushing a later filter on these
+    columns below the parse, which would evaluate the parse twice.
+    """
+    return df.observe(f"{stage}_{uuid.uuid4().hex[:8]}", *metrics)
+
+
 def ingest_outcomes(raw: DataFrame) -> DataFrame:
     """Classify every request: outcome, HTTP status and the accepted event id.
 
-    Keeps ``text`` and ``value`` so conversion can reuse the parse.
+    Keeps ``text`` and ``value`` so conversion can reuse the parse.  Counts
+    of requests per outcome are observed on the result.
     """
     checked = missing_required_keys(parse_bodies(decode_bodies(raw)))
     outcome = (
@@ -75,7 +87,7 @@ def ingest_outcomes(raw: DataFrame) -> DataFrame:
         .when(~F.col("is_object") | (F.size("missing") > 0), F.lit(INVALID_EVENT))
         .otherwise(F.lit(ACCEPTED))
     )
-    return (
+    classified = (
         checked.withColumn("outcome", outcome)
         .withColumn("status_code", F.when(F.col("outcome") == ACCEPTED, 202).otherwise(400))
         .withColumn(
@@ -83,6 +95,14 @@ def ingest_outcomes(raw: DataFrame) -> DataFrame:
             F.when(F.col("outcome") == ACCEPTED, string_member(F.col("value"), "event_id")),
         )
     )
+    return _observed(
+        classified,
+        "ingest_outcomes",
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("outcome") == INVALID_JSON).alias("invalid_json"),
+        F.count_if(F.col("outcome") == INVALID_EVENT).alias("invalid_event"),
+    )
 
 
 def conform_to_bronze(accepted: DataFrame) -> DataFrame:
@@ -99,7 +119,7 @@ def conform_to_bronze(accepted: DataFrame) -> DataFrame:
         (~all_fit).alias("conversion_error"),
         *[conv.alias(f.name) for conv, f in zip(converted, SPAN_SCHEMA.fields)],
     )
-    return typed.select(
+    conformed = typed.select(
         *keep,
         "conversion_error",
         *[
@@ -107,6 +127,9 @@ def conform_to_bronze(accepted: DataFrame) -> DataFrame:
             for f in SPAN_SCHEMA.fields
         ],
     )
+    return _observed(
+        conformed, "conform_to_bronze", F.count_if(F.col("conversion_error")).alias("conversion_errors")
+    )
 
 
 def classify_requests(raw: DataFrame) -> DataFrame:
@@ -124,6 +147,19 @@ def classify_requests(raw: DataFrame) -> DataFrame:
     return typed.withColumn("error_type", error_type)
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread a batch that arrived in fewer splits than there are cores.
+
+    Parsing is CPU-bound per row; a batch read from one large unsplittable
+    file would otherwise be parsed by a single task.  Inputs that already
+    have enough splits are left alone (no shuffle).
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.isStreaming or raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores)
+
+
 def order_spans_by_trace(raw: DataFrame) -> DataFrame:
     """Number each trace's accepted requests in arrival order, from 1.
 

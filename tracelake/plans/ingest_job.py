@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.ingest import classify_requests
+from tracelake.operators.ingest import classify_requests, spread_for_parsing
 from tracelake.schemas import ARRIVAL_COLUMNS, BRONZE_COLUMNS
 from tracelake.sources.bronze import with_arrival_columns, write_bronze
 
@@ -55,7 +55,7 @@ def ingest_to_bronze(raw: DataFrame, bronze_path: str, rejects_path: str) -> Ing
     is lost.  Returns the counts and raises if landed plus rejected rows do
     not equal the rows read.
     """
-    classified = with_arrival_columns(classify_requests(raw), "arrival_ts").persist(
+    classified = with_arrival_columns(classify_requests(spread_for_parsing(raw)), "arrival_ts").persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

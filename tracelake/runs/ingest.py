@@ -16,7 +16,7 @@ from tracelake.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(prepare(spark), tables_dir, "raw_requests")
+    return ingest.spread_for_parsing(read_table(prepare(spark), tables_dir, "raw_requests"))
 
 
 def decode_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
