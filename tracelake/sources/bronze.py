@@ -103,11 +103,13 @@ def with_arrival_columns(df: DataFrame, ts_col: str) -> DataFrame:
 def write_bronze(spans: DataFrame, path: str, compression: str = "gzip") -> None:
     """Append spans to Bronze, partitioned by arrival year, month, day, hour.
 
-    No shuffle precedes the write: one busy hour may hold a large share of a
-    batch, and clustering by partition would put it all in one task.
+    Rows are rebalanced by arrival hour first, so each hour gets few files;
+    adaptive execution splits a busy hour across several tasks rather than
+    giving it to one.
     """
     (
-        spans.write.mode("append")
+        spans.hint("rebalance", *ARRIVAL_COLUMNS)
+        .write.mode("append")
         .option("compression", compression)
         .partitionBy(*ARRIVAL_COLUMNS)
         .parquet(path)

@@ -83,9 +83,19 @@ def read_managed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return df.select(*spec.columns)
 
 
+def clustered(df: DataFrame, partitions: list[str]) -> DataFrame:
+    """Rows grouped by output partition, so each partition gets few files.
+
+    ``rebalance`` clusters by the partition columns and, with adaptive
+    execution, splits a skewed partition (one busy agent-day) across tasks
+    instead of giving it to one.
+    """
+    return df.hint("rebalance", *partitions) if partitions else df
+
+
 def _write(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
     (
-        df.select(*spec.columns)
+        clustered(df.select(*spec.columns), spec.partitions)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
@@ -102,7 +112,7 @@ def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
 
 def write_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Replace the whole table with ``df`` (for first loads and rebuilds)."""
-    df.select(*spec.columns).write.mode("overwrite").option("compression", "gzip").partitionBy(
+    clustered(df.select(*spec.columns), spec.partitions).write.mode("overwrite").option("compression", "gzip").partitionBy(
         *spec.partitions
     ).parquet(path)
 
