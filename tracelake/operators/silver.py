@@ -147,19 +147,67 @@ def stamp_processed_at(df: DataFrame, now: Column | None = None) -> DataFrame:
 
 
 def reconstruct_conversations(spans: DataFrame, now: Column | None = None) -> DataFrame:
-    """Silver rows from raw Bronze spans.
-
-    Roots are joined to the rollup of their trace's LLM calls with a left
-    join, so a conversation without calls has NULL call measures, and calls
-    without a root are dropped.  Both sides are keyed by ``trace_id`` and the
-    rollup is aggregated before the join.
+    """Silver rows from raw Bronze spans: one per trace with a usable root.
+
+    The result is that of joining each trace's latest usable root (see
+    :func:`latest_root_per_trace`) with the rollup of its LLM calls (see
+    :func:`llm_rollup`) by a left join: a conversation without calls has
+    NULL call measures, and calls without a root are dropped.
+
+    Both sides come from the same deduplicated spans and share the key, so
+    they are computed in one aggregate per trace: the root is the
+    ``max_by`` of root fields over (parsed ``ingested_at``, ``event_id``)
+    among usable roots, and the call measures are conditional aggregates
+    over LLM calls.  That is one shuffle by ``event_id`` and one by
+    ``trace_id``, with partial aggregation before the second, instead of
+    deduplicating twice and joining.
     """
     spans = clean_spans(spans)
-    roots = latest_root_per_trace(conversation_roots(spans))
-    rollup = llm_rollup(llm_spans(spans))
-    joined = roots.join(rollup, "trace_id", "left").withColumn(
-        "conversation_date", utc_date("conversation_start")
+    start = parse_iso("start_time")
+    is_root = (F.col("span_kind") == ROOT_KIND) & start.isNotNull()
+    is_call = (F.col("span_kind") == LLM_KIND) & start.isNotNull()
+
+    def calls(c: str) -> Column:
+        return F.when(is_call, F.col(f"llm_usage.{c}"))
+
+    root = F.struct(
+        F.col("agent_name"),
+        F.col("agent_version"),
+        mask_user_id("user_id_hashed").alias("user_id_hashed"),
+        F.col("customer_id"),
+        start.alias("conversation_start"),
+        parse_iso("end_time").alias("conversation_end"),
+        F.col("duration_ms").alias("conversation_duration_ms"),
+        F.col("status").alias("conversation_status"),
+        F.col("error_message").alias("conversation_error"),
     )
+    root_order = F.when(is_root, F.struct(parse_iso("ingested_at"), F.col("event_id")))
+    step = F.when(is_call & F.col("span_name").isNotNull(), F.struct(start, F.col("span_id"), F.col("span_name")))
+    per_trace = spans.groupBy("trace_id").agg(
+        F.max_by(root, root_order).alias("root"),
+        F.count_if(is_root).alias("_roots"),
+        F.count_if(is_call).alias("_calls"),
+        long_sum(calls("total_tokens")).alias("total_tokens"),
+        long_sum(calls("input_tokens")).alias("input_tokens"),
+        long_sum(calls("output_tokens")).alias("output_tokens"),
+        money_sum(calls("cost_usd")).alias("total_cost_usd"),
+        F.max(calls("model")).alias("model"),
+        F.count_if(is_call & (F.col("status") == "error")).alias("_errors"),
+        F.array_sort(F.collect_list(step)).alias("_steps"),
+    )
+    has_calls = F.col("_calls") > 0
+    joined = per_trace.where(F.col("_roots") > 0).select(
+        "trace_id",
+        "root.*",
+        F.when(has_calls, F.col("_calls")).alias("llm_call_count"),
+        "total_tokens",
+        "input_tokens",
+        "output_tokens",
+        "total_cost_usd",
+        "model",
+        F.when(has_calls, F.col("_errors")).alias("llm_error_count"),
+        F.when(has_calls, F.transform("_steps", lambda s: s["span_name"])).alias("llm_steps"),
+    ).withColumn("conversation_date", utc_date("conversation_start"))
     return stamp_processed_at(joined, now).select(*SILVER_COLUMNS)
 
 
