@@ -184,3 +184,42 @@ def test_ingest_job_conserves_rows(spark):
     assert landed + classified.where(F.col("error_type").isNotNull()).count() == raw.count()
     sample = bronze.where(F.col("year").isNull()).count()
     assert sample == 0
+
+
+def test_order_spans_by_trace_numbers_arrivals(spark):
+    from collections import defaultdict
+
+    tables = data_dir("odd")
+    raw = spark.read.schema(RAW_REQUEST_SCHEMA).parquet(tables + "/raw_requests.parquet").collect()
+    groups = defaultdict(list)
+    for r in raw:
+        outcome, eid, value = py_outcome(r.body, r.is_base64)
+        if outcome == "accepted":
+            tid = value.get("trace_id")
+            groups[tid if isinstance(tid, str) else None].append((r.arrival_ts, r.body or "", eid))
+    want = set()
+    for tid, items in groups.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        for i, (ts, _, eid) in enumerate(items, start=1):
+            want.add((tid, i, ts, eid))
+    got = {tuple(r) for r in runs.order_spans_by_trace(spark, tables).collect()}
+    assert got == want
+
+
+def test_reconciliation_counts_both_sides(spark):
+    from collections import Counter
+
+    tables = data_dir("odd")
+    raw = spark.read.schema(RAW_REQUEST_SCHEMA).parquet(tables + "/raw_requests.parquet").collect()
+    accepted = Counter(
+        r.arrival_ts.replace(minute=0, second=0, microsecond=0)
+        for r in raw if py_outcome(r.body, r.is_base64)[0] == "accepted"
+    )
+    bronze = spark.read.parquet(tables + "/bronze_spans.parquet").collect()
+    landed = Counter(dt.datetime(r.year, r.month, r.day, r.hour) for r in bronze)
+    got = {r.arrival_hour: (r.accepted_requests, r.bronze_rows, r.difference)
+           for r in runs.stream_batch_reconciliation(spark, tables).collect()}
+    hours = set(accepted) | set(landed)
+    assert set(got) == hours
+    for h in hours:
+        assert got[h] == (accepted[h], landed[h], landed[h] - accepted[h])

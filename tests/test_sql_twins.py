@@ -12,6 +12,7 @@ JOBS = [
     (ingest, "decode_bodies"), (analytics, "hallucination_rate"), (analytics, "token_forecast"),
     (analytics, "cost_spike_alerts"), (analytics, "late_arrival_report"),
     (analytics, "redelivery_report"), (jobs, "stage_counts"), (streams, "stream_events_by_agent"),
+    (analytics, "tool_call_summary"), (analytics, "agent_version_comparison"),
 ]
 
 

@@ -180,3 +180,59 @@ def latency_percentiles_approx(silver: DataFrame) -> DataFrame:
             F.col("p")[2].cast("long").alias("p99_ms"),
         )
     )
+
+
+def tool_call_summary(spans: DataFrame) -> DataFrame:
+    """Per agent, tool and UTC day: tool calls, failures, timeouts, error rate
+    and nearest-rank p50/p95 latency of deduplicated ``tool_call`` spans.
+
+    Tool spans are landed but feed no other rollup; this is their
+    reliability report.  Spans whose start does not parse are left out.
+    """
+    from tracelake.functions.aggregates import nearest_rank
+    from tracelake.operators.gold import error_rate_pct
+
+    start = parse_iso("start_time")
+    return (
+        spans.where((F.col("span_kind") == "tool_call") & start.isNotNull())
+        .select(
+            "agent_name",
+            F.col("span_name").alias("tool_name"),
+            utc_date(start).alias("day_bucket"),
+            "status",
+            "duration_ms",
+        )
+        .groupBy("agent_name", "tool_name", "day_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(F.col("status") == "error").alias("error_count"),
+            F.count_if(F.col("status") == "timeout").alias("timeout_count"),
+            nearest_rank("duration_ms", 0.5).cast("long").alias("latency_p50_ms"),
+            nearest_rank("duration_ms", 0.95).cast("long").alias("latency_p95_ms"),
+        )
+        .withColumn("error_rate_pct", error_rate_pct(F.col("error_count"), F.col("calls")))
+    )
+
+
+def agent_version_comparison(silver: DataFrame) -> DataFrame:
+    """Per agent and version: conversations, error rate, mean duration, mean
+    LLM calls and cost per conversation, to compare releases of an agent."""
+    from tracelake.operators.gold import error_rate_pct
+
+    return (
+        silver.groupBy("agent_name", "agent_version")
+        .agg(
+            F.count(F.lit(1)).alias("conversations"),
+            F.count_if(F.col("conversation_status") == "error").alias("error_count"),
+            F.avg("conversation_duration_ms").alias("avg_duration_ms"),
+            F.avg("llm_call_count").alias("avg_llm_calls"),
+            money_sum("total_cost_usd").alias("total_cost_usd"),
+            F.min("conversation_start").alias("first_seen"),
+            F.max("conversation_start").alias("last_seen"),
+        )
+        .withColumn("error_rate_pct", error_rate_pct(F.col("error_count"), F.col("conversations")))
+        .withColumn(
+            "cost_per_conversation",
+            F.try_divide(F.col("total_cost_usd"), F.col("conversations").cast("double")),
+        )
+    )

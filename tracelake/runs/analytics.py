@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import analytics
-from tracelake.runs.sql_fragments import SNAPSHOT_CTE, iso_ts, money
+from tracelake.runs.sql_fragments import DEDUP_CTE, SNAPSHOT_CTE, iso_ts, money, nearest_rank, rate
 from tracelake.session import prepare
 from tracelake.sources.scratch import new_work_dir
 from tracelake.sources.tables import read_table
@@ -116,3 +116,39 @@ def unique_users_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.latency_percentiles_approx(_silver(spark, tables_dir))
+
+
+def tool_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tracelake.operators import silver
+
+    bronze = read_table(prepare(spark), tables_dir, "bronze_spans")
+    return analytics.tool_call_summary(silver.clean_spans(bronze))
+
+
+TOOL_CALL_SUMMARY_SQL = f"""WITH {DEDUP_CTE}, t AS (
+  SELECT agent_name, span_name AS tool_name, CAST({iso_ts('start_time')} AS DATE) AS day_bucket,
+         status, duration_ms
+  FROM dedup WHERE span_kind = 'tool_call' AND {iso_ts('start_time')} IS NOT NULL
+)
+SELECT agent_name, tool_name, day_bucket, count(*) AS calls,
+       count(*) FILTER (WHERE status = 'error') AS error_count,
+       count(*) FILTER (WHERE status = 'timeout') AS timeout_count,
+       {nearest_rank('duration_ms', 0.5)} AS latency_p50_ms,
+       {nearest_rank('duration_ms', 0.95)} AS latency_p95_ms,
+       {rate("count(*) FILTER (WHERE status = 'error')", 'count(*)')} AS error_rate_pct
+FROM t GROUP BY agent_name, tool_name, day_bucket"""
+
+
+def agent_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.agent_version_comparison(_silver(spark, tables_dir))
+
+
+AGENT_VERSION_COMPARISON_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT agent_name, agent_version, count(*) AS conversations,
+       count(*) FILTER (WHERE conversation_status = 'error') AS error_count,
+       avg(conversation_duration_ms) AS avg_duration_ms, avg(llm_call_count) AS avg_llm_calls,
+       {money('total_cost_usd')} AS total_cost_usd,
+       min(conversation_start) AS first_seen, max(conversation_start) AS last_seen,
+       {rate("count(*) FILTER (WHERE conversation_status = 'error')", 'count(*)')} AS error_rate_pct,
+       {money('total_cost_usd')} / count(*) AS cost_per_conversation
+FROM snap GROUP BY agent_name, agent_version"""
