@@ -1,6 +1,6 @@
-"""Ingest gate and conversion against a brute-force reference in plain Python.
+"""Ingest gate and conversion against a brute-force restatement in plain Python.
 
-The reference decodes and parses each body with the standard library
+The restatement decodes and parses each body with the standard library
 (``base64`` with validation, ``json`` without NaN) and applies the typing
 rules field by field; Spark must agree on every row.
 """

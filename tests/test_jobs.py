@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import CUSTOMER, USER_A, bronze_df, golden_rows, span_row

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
-from tracelake.functions.json_body import json_type, member
+from tracelake.functions.json_body import json_type
 from tracelake.functions.times import is_bad_time
 from tracelake.schemas import SPAN_SCHEMA
 
@@ -176,8 +176,3 @@ def retention_tiers(bronze: DataFrame, as_of: date) -> tuple[DataFrame, DataFram
     keep = tiered.where(F.col("_tier") != "expired").drop("_tier")
     return report, keep
 
-
-__all__ = [
-    "apply_span_defaults", "contract_violations", "declared_paths", "member",
-    "retention_tiers", "schema_drift_report", "validate_span_contract",
-]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.operators.ingest import classify_requests, spread_for_parsing
-from tracelake.schemas import ARRIVAL_COLUMNS, BRONZE_COLUMNS
+from tracelake.schemas import BRONZE_COLUMNS
 from tracelake.sources.bronze import with_arrival_columns, write_bronze
 
 REJECT_PARTITIONS = ["error_type", "year", "month", "day"]
@@ -78,5 +78,3 @@ def ingest_to_bronze(raw: DataFrame, bronze_path: str, rejects_path: str) -> Ing
         raise RuntimeError(f"ingest lost rows: {counts}")
     return counts
 
-
-__all__ = ["ARRIVAL_COLUMNS", "IngestCounts", "ingest_to_bronze", "split_for_bronze", "write_rejects"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import contract, enrich, silver
-from tracelake.runs.sql_fragments import DEDUP_CTE, ISO_RE, iso_ts
+from tracelake.runs.sql_fragments import iso_ts
 from tracelake.session import prepare
 from tracelake.sources.tables import read_table
 
@@ -129,8 +129,6 @@ SELECT tier, count(DISTINCT (year, month, day, hour)) AS partitions, count(*) AS
 FROM t GROUP BY tier"""
 
 
-__all__ = ["DEDUP_CTE", "ISO_RE"]
-
 
 def write_span_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Bronze span written to a new JSON-lines log, read back."""
