@@ -121,14 +121,19 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, spec: TableSpec) -
     """Merge ``source`` into the table on its keys; returns source rows.
 
     Matched rows are replaced whole (even with NULLs), unmatched source rows
-    are inserted, and no target row is deleted.
+    are inserted, and no target row is deleted.  A missing table is created
+    from the source.
     """
-    ensure_table(spark, path, spec)
     src = source.select(*spec.columns).checkpoint(eager=True)
     n = src.count()
     if n == 0:
         return 0
-    target = read_managed(spark, path, spec).withColumn(
+    try:
+        current = read_managed(spark, path, spec)
+    except AnalysisException:
+        _write(src, path, spec, "append")
+        return n
+    target = current.withColumn(
         "_folder", F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
     )
     src_keys = src.select(*spec.keys)
