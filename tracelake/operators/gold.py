@@ -9,7 +9,7 @@ p95 of hourly p95s).  :func:`daily_true_metrics` gives the true daily values.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,19 @@ def filter_start_hour(silver: DataFrame, hour_start: datetime) -> DataFrame:
     )
 
 
+def filter_day(hourly: DataFrame, day: date) -> DataFrame:
+    """Hourly rows of one UTC day, labelled ``day_bucket``.
+
+    Filters on the ``bucket_date`` partition column when the table has it,
+    so only that day's folders are read.
+    """
+    if "bucket_date" in hourly.columns:
+        rows = hourly.where(F.col("bucket_date") == F.lit(day))
+    else:
+        rows = hourly.where(utc_date("hour_bucket") == F.lit(day))
+    return rows.withColumn("day_bucket", F.lit(day))
+
+
 def hourly_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("conversations"),

@@ -120,7 +120,12 @@ def silver_to_gold_hour(
     rows = gold.filter_start_hour(silver_table, hour)
     if rows.isEmpty():
         return RunCounts(0, 0)
-    return refresh_gold(spark, rows, hourly_path, daily_path, now)
+    hourly = gold.with_gold_stamps(gold.hourly_rollup(rows), now)
+    n_hourly = upsert(spark, hourly_path, hourly, HOURLY)
+    day_rows = gold.filter_day(read_managed(spark, hourly_path, HOURLY), hour.date())
+    daily = _stamp(gold.daily_rollup(day_rows), now)
+    n_daily = upsert(spark, daily_path, daily, DAILY)
+    return RunCounts(0, 0, n_hourly, n_daily)
 
 
 def last_rebuild_hours(bronze: DataFrame, start: datetime, end: datetime, context_hours: int) -> DataFrame:
