@@ -223,3 +223,19 @@ def test_reconciliation_counts_both_sides(spark):
     assert set(got) == hours
     for h in hours:
         assert got[h] == (accepted[h], landed[h], landed[h] - accepted[h])
+
+
+def test_numbering_is_exact_for_a_hot_group(spark):
+    from tracelake.operators.sequence import number_within_groups
+
+    # One key holds most rows; equal order values are interchangeable rows.
+    rows = [("hot", i // 3, f"b{i % 3}") for i in range(3000)] + [("cold", 5, "x"), (None, 1, "y"), (None, 0, "z")]
+    df = spark.createDataFrame(rows, "k string, t long, b string").repartition(7)
+    got = number_within_groups(df, "k", [F.col("t"), F.col("b")]).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.k, []).append((r.seq, r.t, r.b))
+    for k, items in by_key.items():
+        items.sort()
+        assert [s for s, _, _ in items] == list(range(1, len(items) + 1))
+        assert [(t, b) for _, t, b in items] == sorted((t, b) for _, t, b in items)

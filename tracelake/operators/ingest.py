@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.json_body import (
@@ -26,6 +26,7 @@ from tracelake.functions.json_body import (
     typed_columns,
     wrapped_value,
 )
+from tracelake.operators.sequence import number_within_groups
 from tracelake.schemas import SPAN_SCHEMA
 
 # Keys a body must carry to be accepted, in the order they are reported.
@@ -163,8 +164,9 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
 def order_spans_by_trace(raw: DataFrame) -> DataFrame:
     """Number each trace's accepted requests in arrival order, from 1.
 
-    Keyed by the body's ``trace_id`` (NULL when it is not a JSON string);
-    equal arrival times are ordered by body text.
+    Keyed by the body's ``trace_id`` (NULL when it is not a JSON string, and
+    then one possibly large group); equal arrival times are ordered by body
+    text.  Numbering is skew-safe (see :func:`number_within_groups`).
     """
     accepted = ingest_outcomes(raw).where(F.col("outcome") == ACCEPTED)
     keyed = accepted.select(
@@ -173,7 +175,5 @@ def order_spans_by_trace(raw: DataFrame) -> DataFrame:
         "event_id",
         "body",
     )
-    w = Window.partitionBy("trace_id").orderBy("arrival_ts", "body")
-    return keyed.withColumn("seq", F.row_number().over(w).cast("long")).select(
-        "trace_id", "seq", "arrival_ts", "event_id"
-    )
+    numbered = number_within_groups(keyed, "trace_id", [F.col("arrival_ts"), F.col("body")])
+    return numbered.select("trace_id", F.col("seq").cast("long"), "arrival_ts", "event_id")
