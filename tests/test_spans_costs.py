@@ -253,3 +253,51 @@ def test_enrich_scalar_rules(spark):
     status = spark.createDataFrame([(None, None), ("RuntimeError", "failed")], "t string, m string")
     rows = status.select(enrich.span_status(F.col("t"), F.col("m")).alias("s")).collect()
     assert [tuple(r.s) for r in rows] == [("ok", None), ("error", "RuntimeError: failed")]
+
+
+def test_link_spans_splits_a_large_trace_across_tasks(spark):
+    import random
+
+    from tests.golden import USER_A, bronze_df, span_row
+
+    # One made-up trace of nested and sibling spans, plus a small one.
+    rng = random.Random(7)
+    base = dt.datetime(2026, 5, 17, 10)
+    rows = []
+    for i in range(2500):
+        start = base + dt.timedelta(milliseconds=rng.randrange(0, 100_000))
+        ms = rng.choice([5, 50, 500, 5000, 50_000])
+        kind = rng.choice(KINDS + ["retrieval"])
+        rows.append(span_row(f"e{i}", "big", "agent", kind, "s", start, ms, "ok", None, USER_A,
+                             span_id=f"s{i:05d}"))
+    rows.append(span_row("x1", "small", "agent", "conversation", "c", base, 10, "ok", None, USER_A))
+    # Small data would be coalesced into one task; keep 13 so the trace is split.
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = (
+            bronze_df(spark, rows).repartitionByRange("trace_id", "start_time")
+            .select(F.spark_partition_id().alias("t")).distinct().count()
+        )
+        assert spread > 5
+        got = {r.event_id: r.derived_parent_span_id for r in enrich.link_spans(bronze_df(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    items = []
+    for r in rows:
+        s, e = brute.parse_iso(r[8]), brute.parse_iso(r[9])
+        rank = KINDS.index(r[6]) if r[6] in KINDS else len(KINDS)
+        items.append(((r[1], s, -e.timestamp(), rank, r[6], r[2]), e, r))
+    items.sort(key=lambda x: x[0])
+    expected = {}
+    for i, (key, end_i, r) in enumerate(items):
+        parent = None
+        for j in range(i - 1, -1, -1):
+            if items[j][0][0] != key[0]:
+                break
+            if items[j][1] >= end_i:
+                parent = items[j][2][2]
+                break
+        expected[r[0]] = parent
+    assert got == expected

@@ -7,7 +7,15 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tracelake.functions.times import elapsed_ms, parse_iso
 
@@ -80,6 +88,30 @@ LINK_SCHEMA = StructType(
 )
 
 
+WALK_SCHEMA = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("trace_id", StringType()),
+        StructField("span_id", StringType()),
+        StructField("end_us", LongType()),
+        StructField("task", IntegerType()),
+        StructField("parent", StringType()),
+        StructField("unresolved", BooleanType()),
+        StructField("summary", BooleanType()),
+        StructField("stack_ends", ArrayType(LongType())),
+        StructField("stack_ids", ArrayType(StringType())),
+    ]
+)
+CARRY_SCHEMA = StructType(
+    [
+        StructField("trace_id", StringType()),
+        StructField("task", IntegerType()),
+        StructField("carry_ends", ArrayType(LongType())),
+        StructField("carry_ids", ArrayType(StringType())),
+    ]
+)
+
+
 def link_spans(spans: DataFrame) -> DataFrame:
     """Each span's parent: the innermost earlier span of its trace enclosing it.
 
@@ -88,11 +120,17 @@ def link_spans(spans: DataFrame) -> DataFrame:
     and B's parent is the last such A.  Spans whose start or end does not
     parse are left out.
 
-    Spark shuffles the spans by trace and sorts each partition in that order;
-    one pass per partition then walks the rows with a stack of the spans that
-    may still enclose a later one.  The stack holds only open spans, so
-    memory does not grow with the size of a trace, and every span is pushed
-    and popped once.
+    The parent is found with a stack of the spans that may still enclose a
+    later one (ends non-increasing from bottom to top).  Spark range-
+    partitions the spans on (trace, order), so a large trace spans many
+    tasks, and sorts each task's rows.  Each task walks its rows with a
+    local stack: a row whose stack is non-empty has its parent on top; a
+    row that finds it empty ends after every earlier span of its task, so
+    its parent is the top span of the stack carried in from earlier tasks
+    that ends no earlier.  Each task also reports its final stack per
+    trace; a fold over those small stacks per trace, in task order, gives
+    every task its carried-in stack (the carried stack loses the spans
+    ending before the task's longest span, then gains the task's stack).
     """
     timed = spans.select(
         "event_id",
@@ -103,35 +141,99 @@ def link_spans(spans: DataFrame) -> DataFrame:
         F.unix_micros(parse_iso("start_time")).alias("start_us"),
         F.unix_micros(parse_iso("end_time")).alias("end_us"),
     ).where(F.col("start_us").isNotNull() & F.col("end_us").isNotNull())
-    ordered = timed.repartition("trace_id").sortWithinPartitions(
-        "trace_id", "start_us", F.col("end_us").desc(), "kind_rank", "kind", "span_id"
+    order = [
+        F.col("trace_id"), F.col("start_us"), F.col("end_us").desc(),
+        F.col("kind_rank"), F.col("kind"), F.col("span_id"),
+    ]
+    ranged = (
+        timed.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("task", F.spark_partition_id())
     )
 
-    # Defined here so it is shipped to Python workers by value.
+    # Defined here so they are shipped to Python workers by value.
     def walk(batches):
-        trace, stack = None, []  # stack of (end_us, span_id), ends non-increasing
+        rows, summaries = [], []
+        trace, task, stack = None, None, []  # stack of (end_us, span_id)
+
+        def close_segment():
+            if trace is not None:
+                summaries.append((trace, task, [e for e, _ in stack], [i for _, i in stack]))
+
         for pdf in batches:
-            traces = pdf["trace_id"].tolist()
-            ends = pdf["end_us"].tolist()
-            ids = pdf["span_id"].tolist()
-            parents = [None] * len(ids)
-            for i, t in enumerate(traces):
+            for event_id, t, span_id, end, tk in zip(
+                pdf["event_id"], pdf["trace_id"], pdf["span_id"], pdf["end_us"], pdf["task"]
+            ):
                 if t != trace:
-                    trace, stack = t, []
-                while stack and stack[-1][0] < ends[i]:
+                    close_segment()
+                    trace, task, stack = t, int(tk), []
+                while stack and stack[-1][0] < end:
                     stack.pop()
-                parents[i] = stack[-1][1] if stack else None
-                stack.append((ends[i], ids[i]))
+                parent = stack[-1][1] if stack else None
+                rows.append((event_id, t, span_id, int(end), int(tk), parent, not stack))
+                stack.append((int(end), span_id))
+            if len(rows) >= 10_000:
+                yield _walk_rows(rows)
+                rows = []
+        close_segment()
+        if rows:
+            yield _walk_rows(rows)
+        if summaries:
+            n = len(summaries)
             yield pd.DataFrame(
                 {
-                    "event_id": pdf["event_id"],
-                    "trace_id": pdf["trace_id"],
-                    "span_id": pdf["span_id"],
-                    "derived_parent_span_id": pd.Series(parents, dtype=object),
+                    "event_id": [None] * n,
+                    "trace_id": [s[0] for s in summaries],
+                    "span_id": [None] * n,
+                    "end_us": pd.array([None] * n, dtype="Int64"),
+                    "task": [s[1] for s in summaries],
+                    "parent": [None] * n,
+                    "unresolved": [None] * n,
+                    "summary": [True] * n,
+                    "stack_ends": [s[2] for s in summaries],
+                    "stack_ids": [s[3] for s in summaries],
                 }
             )
 
-    return ordered.mapInPandas(walk, LINK_SCHEMA)
+    def _walk_rows(rows):
+        return pd.DataFrame(
+            rows, columns=["event_id", "trace_id", "span_id", "end_us", "task", "parent", "unresolved"]
+        ).assign(summary=False, stack_ends=None, stack_ids=None)
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("task")
+        carry: list = []
+        out = []
+        for task, ends, ids in zip(pdf["task"], pdf["stack_ends"], pdf["stack_ids"]):
+            out.append((pdf["trace_id"].iloc[0], int(task), [e for e, _ in carry], [i for _, i in carry]))
+            segment = list(zip(list(ends), list(ids)))
+            if segment:
+                longest = segment[0][0]
+                carry = [c for c in carry if c[0] >= longest] + segment
+        return pd.DataFrame(out, columns=["trace_id", "task", "carry_ends", "carry_ids"])
+
+    walked = ranged.mapInPandas(walk, WALK_SCHEMA).checkpoint(eager=True)
+    rows = walked.where(~F.col("summary"))
+    carry = (
+        walked.where(F.col("summary"))
+        .select("trace_id", "task", "stack_ends", "stack_ids")
+        .groupBy("trace_id")
+        .applyInPandas(fold, CARRY_SCHEMA)
+    )
+    from_carry = F.try_element_at(
+        F.filter(
+            F.arrays_zip(F.col("carry_ends").alias("e"), F.col("carry_ids").alias("i")),
+            lambda x: x["e"] >= F.col("end_us"),
+        ),
+        F.lit(-1),
+    )["i"]
+    fixed = rows.where(F.col("unresolved")).join(carry, ["trace_id", "task"], "left").select(
+        "event_id", "trace_id", "span_id", from_carry.alias("derived_parent_span_id")
+    )
+    local = rows.where(~F.col("unresolved")).select(
+        "event_id", "trace_id", "span_id", F.col("parent").alias("derived_parent_span_id")
+    )
+    return local.unionByName(fixed)
 
 
 def propagate_errors(spans: DataFrame, max_rounds: int = 10_000) -> DataFrame:
