@@ -147,7 +147,12 @@ def stamp_processed_at(df: DataFrame, now: Column | None = None) -> DataFrame:
 
 
 def reconstruct_conversations(spans: DataFrame, now: Column | None = None) -> DataFrame:
-    """Silver rows from raw Bronze spans: one per trace with a usable root.
+    """Silver rows from raw Bronze spans (see :func:`conversations_from_clean`)."""
+    return conversations_from_clean(clean_spans(spans), now)
+
+
+def conversations_from_clean(spans: DataFrame, now: Column | None = None) -> DataFrame:
+    """Silver rows from deduplicated spans: one per trace with a usable root.
 
     The result is that of joining each trace's latest usable root (see
     :func:`latest_root_per_trace`) with the rollup of its LLM calls (see
@@ -162,7 +167,6 @@ def reconstruct_conversations(spans: DataFrame, now: Column | None = None) -> Da
     ``trace_id``, with partial aggregation before the second, instead of
     deduplicating twice and joining.
     """
-    spans = clean_spans(spans)
     start = parse_iso("start_time")
     is_root = (F.col("span_kind") == ROOT_KIND) & start.isNotNull()
     is_call = (F.col("span_kind") == LLM_KIND) & start.isNotNull()

@@ -20,14 +20,16 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     """One row of stage counts for the whole of ``bronze`` as one batch.
 
     Each stage is counted by its own aggregate; the counts are stacked as
-    (stage, n) rows and pivoted into one row, so the plan is a single job in
-    which Spark reuses the shared stages' shuffles.  Law: rows_loaded equals
+    (stage, n) rows and pivoted into one row.  Law: rows_loaded equals
     rows_malformed plus the rows kept by the malformed-row filter.
     """
-    kept = silver.drop_malformed(bronze)
-    clean = silver.dedup_latest(kept)
+    # Deduplicated once; payloads are not needed past deduplication, so the
+    # narrow rows are checkpointed and every later stage reads them.
+    clean = (
+        silver.clean_spans(bronze).drop("input_payload", "output_payload").checkpoint(eager=True)
+    )
     roots = silver.conversation_roots(clean)
-    conversations = silver.reconstruct_conversations(bronze)
+    conversations = silver.conversations_from_clean(clean)
     calls = silver.llm_spans(clean).where(F.col("start").isNotNull())
     orphans = calls.select("trace_id").distinct().join(
         conversations.select("trace_id"), "trace_id", "left_anti"
