@@ -215,5 +215,28 @@ def conversations_from_clean(spans: DataFrame, now: Column | None = None) -> Dat
     return stamp_processed_at(joined, now).select(*SILVER_COLUMNS)
 
 
+def orphan_llm_traces(spans: DataFrame) -> DataFrame:
+    """Traces with parseable LLM calls but no usable root, which Silver drops.
+
+    One aggregate per trace over deduplicated spans: the calls' count,
+    earliest start and cost, and whether any root with a parseable start
+    exists.
+    """
+    start = parse_iso("start_time")
+    is_call = (F.col("span_kind") == LLM_KIND) & start.isNotNull()
+    is_root = (F.col("span_kind") == ROOT_KIND) & start.isNotNull()
+    return (
+        spans.groupBy("trace_id")
+        .agg(
+            F.count_if(is_call).alias("llm_calls"),
+            F.min(F.when(is_call, start)).alias("first_start"),
+            money_sum(F.when(is_call, F.col("llm_usage.cost_usd"))).alias("total_cost_usd"),
+            F.count_if(is_root).alias("_roots"),
+        )
+        .where((F.col("llm_calls") > 0) & (F.col("_roots") == 0))
+        .drop("_roots")
+    )
+
+
 def bronze_columns(df: DataFrame) -> DataFrame:
     return df.select(*BRONZE_COLUMNS)

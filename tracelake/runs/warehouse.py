@@ -91,19 +91,7 @@ RECONSTRUCT_CONVERSATIONS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 
 def orphan_llm_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traces with parseable LLM calls but no usable root, which Silver drops."""
-    bronze = _bronze(spark, tables_dir)
-    clean = silver.clean_spans(bronze)
-    calls = silver.llm_spans(clean).where(F.col("start").isNotNull())
-    roots = silver.latest_root_per_trace(silver.conversation_roots(clean)).select("trace_id")
-    return (
-        calls.join(roots, "trace_id", "left_anti")
-        .groupBy("trace_id")
-        .agg(
-            F.count(F.lit(1)).alias("llm_calls"),
-            F.min("start").alias("first_start"),
-            F.sum(F.col("cost_usd").cast("decimal(38,18)")).cast("double").alias("total_cost_usd"),
-        )
-    )
+    return silver.orphan_llm_traces(silver.clean_spans(_bronze(spark, tables_dir)))
 
 
 ORPHAN_LLM_TRACES_SQL = f"""WITH {SILVER_CTE}
