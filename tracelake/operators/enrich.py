@@ -128,8 +128,8 @@ def link_spans(spans: DataFrame) -> DataFrame:
     row that finds it empty ends after every earlier span of its task, so
     its parent is the top span of the stack carried in from earlier tasks
     that ends no earlier.  Each task also reports its final stack per
-    trace; a fold over those small stacks per trace, in task order, gives
-    every task its carried-in stack (the carried stack loses the spans
+    trace; a fold over those small stacks, in task order, for each trace cut
+    by a task boundary gives every task its carried-in stack (the carried stack loses the spans
     ending before the task's longest span, then gains the task's stack).
     """
     timed = spans.select(
@@ -214,9 +214,12 @@ def link_spans(spans: DataFrame) -> DataFrame:
 
     walked = ranged.mapInPandas(walk, WALK_SCHEMA).checkpoint(eager=True)
     rows = walked.where(~F.col("summary"))
+    # Only a trace cut by a task boundary needs a fold, so there are at most
+    # as many folded traces as tasks.
+    summaries = walked.where(F.col("summary")).select("trace_id", "task", "stack_ends", "stack_ids")
+    split = summaries.groupBy("trace_id").count().where(F.col("count") > 1).select("trace_id")
     carry = (
-        walked.where(F.col("summary"))
-        .select("trace_id", "task", "stack_ends", "stack_ids")
+        summaries.join(split, "trace_id", "left_semi")
         .groupBy("trace_id")
         .applyInPandas(fold, CARRY_SCHEMA)
     )
