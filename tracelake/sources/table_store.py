@@ -68,8 +68,15 @@ DAILY = TableSpec("gold_daily_summary", DAILY_SCHEMA, DAILY_KEYS, DAILY_PARTITIO
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``.
+
+    Looks for the ``_SUCCESS`` marker every completed write leaves at the
+    table root, which avoids listing all partition folders.  A table written
+    without the marker is taken as absent, and creating it then appends no
+    rows, so the check errs safely.
+    """
     try:
-        spark.read.format("parquet").schema("x int").load(path)
+        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
         return True
     except AnalysisException:
         return False
