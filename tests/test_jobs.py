@@ -161,3 +161,14 @@ def test_hours_to_refresh_flags_earlier_start_hours(spark):
     got = hourly_jobs.hours_to_refresh(bronze, start, end).collect()
     assert got and any(r.before_range for r in got)
     assert all(r.before_range == (r.start_hour < start) for r in got)
+
+
+def test_hourly_silver_job_reports_stage_counts(spark):
+    bronze = _bronze_path(spark, golden_rows())
+    work = new_work_dir(spark, "test-stages")
+    counts = hourly_jobs.bronze_to_silver_hour(spark, bronze, f"{work}/s", dt.datetime(2026, 5, 17, 10), 1)
+    stages = counts.stages
+    # Trace t7 arrives in hour 11 only, so it is not among the traces read.
+    assert stages["rows_loaded"] == 12 and stages["rows_malformed"] == 1
+    assert stages["rows_unique"] == 10 and stages["conversations"] == 4 == counts.conversations
+    assert stages["traces_without_root"] == 1

@@ -15,7 +15,7 @@ by conversation *start* hour, and ``processed_at`` stamps the *run* time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.times import arrival_hour, parse_iso, utc_hour
 from tracelake.operators import gold, silver
+from tracelake.plans import audit
 from tracelake.sources.bronze import hour_predicate, range_predicate, read_bronze
 from tracelake.sources.table_store import (
     DAILY,
@@ -42,6 +43,7 @@ class RunCounts:
     conversations: int
     hourly_rows: int = 0
     daily_rows: int = 0
+    stages: dict[str, int] = field(default_factory=dict)
 
 
 def conversations_for_traces(
@@ -63,7 +65,11 @@ def bronze_to_silver_hour(
     context_hours: int = 1,
     now: Column | None = None,
 ) -> RunCounts:
-    """Rebuild and upsert the conversations of traces seen in one arrival hour."""
+    """Rebuild and upsert the conversations of traces seen in one arrival hour.
+
+    Returns the run's counts, with the audit's stage counts over the span
+    rows it read.
+    """
     ensure_table(spark, silver_path, SILVER)
     bronze = read_bronze(spark, bronze_path)
     traces = bronze.where(hour_predicate(hour)).select("trace_id").distinct()
@@ -71,9 +77,9 @@ def bronze_to_silver_hour(
     rows, conversations = conversations_for_traces(
         bronze, traces, hour - ctx, hour + timedelta(hours=1) + ctx, now
     )
-    loaded = rows.count()
+    stages = audit.stage_counts(rows).first().asDict()
     written = upsert(spark, silver_path, conversations, SILVER)
-    return RunCounts(rows_loaded=loaded, conversations=written)
+    return RunCounts(rows_loaded=stages["rows_loaded"], conversations=written, stages=stages)
 
 
 def _stamp(df: DataFrame, now: Column | None) -> DataFrame:
