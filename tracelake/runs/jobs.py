@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.plans import audit, hourly_jobs
-from tracelake.runs.sql_fragments import SILVER_CTE, DAILY_FROM_HOURLY, hourly_from
+from tracelake.runs.sql_fragments import (
+    DAILY_FROM_HOURLY,
+    SILVER_CTE,
+    SNAPSHOT_CTE,
+    hourly_from,
+    silver_cte,
+)
 from tracelake.session import prepare
 from tracelake.sources.bronze import read_bronze
 from tracelake.sources.scratch import new_work_dir
@@ -30,12 +36,32 @@ def silver_to_gold_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_managed(spark, f"{work}/gold_agent_hourly", HOURLY)
 
 
+SILVER_TO_GOLD_HOUR_SQL = f"""WITH {SNAPSHOT_CTE}, in_hour AS (
+  SELECT * FROM snap WHERE conversation_start >= TIMESTAMP '2026-05-31 23:00:00'
+                       AND conversation_start < TIMESTAMP '2026-06-01 00:00:00'
+), {hourly_from('in_hour')}
+SELECT *, NULL AS processed_at, CAST(hour_bucket AS DATE) AS bucket_date FROM hourly"""
+
+
 def hours_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start hours a backfill of arrival hours 30 May - 2 June 2026 must refresh."""
     bronze = read_bronze(prepare(spark), table_path(tables_dir, "bronze_spans"))
     return hourly_jobs.hours_to_refresh(bronze, *SAMPLE_RANGE, context_hours=1)
 
 
+HOURS_TO_REFRESH_SQL = f"""WITH window_rows AS (
+  SELECT * FROM bronze_spans
+  WHERE make_timestamp(year, month, day, hour, 0, 0) >= TIMESTAMP '2026-05-29 23:00:00'
+    AND make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-06-02 01:00:00'
+    AND trace_id IN (SELECT trace_id FROM bronze_spans
+                     WHERE make_timestamp(year, month, day, hour, 0, 0) >= TIMESTAMP '2026-05-30 00:00:00'
+                       AND make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-06-02 00:00:00')
+), {silver_cte('window_rows')}
+SELECT date_trunc('hour', conversation_start) AS start_hour, count(*) AS conversations,
+       date_trunc('hour', conversation_start) < TIMESTAMP '2026-05-30 00:00:00' AS before_range
+FROM silver GROUP BY date_trunc('hour', conversation_start)"""
+
+
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.stage_counts(read_table(prepare(spark), tables_dir, "bronze_spans"))
 
