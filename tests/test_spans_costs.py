@@ -301,3 +301,18 @@ def test_link_spans_splits_a_large_trace_across_tasks(spark):
                 break
         expected[r[0]] = parent
     assert got == expected
+
+
+def test_status_rederived_from_messages(spark, tables):
+    rows = spans.span_status_from_errors(spark, tables).collect()
+    assert rows
+    for r in rows:
+        if r.error_type is None:
+            assert (r.derived_status, r.derived_error_message) == ("ok", None)
+        else:
+            assert r.derived_status == "error"
+            text = "" if r.error_text is None else r.error_text
+            if r.error_text is not None:
+                assert r.derived_error_message == f"{r.error_type}: {text}"
+        if r.status == "error" and r.error_type is not None and r.error_text is not None:
+            assert r.consistent

@@ -13,7 +13,7 @@ JOBS = [
     (analytics, "cost_spike_alerts"), (analytics, "late_arrival_report"),
     (analytics, "redelivery_report"), (jobs, "stage_counts"), (streams, "stream_events_by_agent"),
     (analytics, "tool_call_summary"), (analytics, "agent_version_comparison"),
-    (jobs, "hours_to_refresh"), (jobs, "silver_to_gold_hour"),
+    (jobs, "hours_to_refresh"), (jobs, "silver_to_gold_hour"), (spans, "write_span_log"),
 ]
 
 

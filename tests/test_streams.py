@@ -70,3 +70,17 @@ def test_stream_dedup_takes_a_later_copy_from_a_later_batch(spark):
     want = silver.clean_spans(bronze_df(spark, [early, other, late]))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
     assert got.where("event_id = 'e'").first().llm_usage.output_tokens == 3
+
+
+def test_registered_streams_equal_their_batch_forms(spark):
+    from tracelake.runs import ingest, streams, warehouse
+
+    tables = data_dir("odd")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(streams.stream_dedup_spans(spark, tables)) == rows(warehouse.dedup_spans(spark, tables))
+    assert rows(streams.stream_requests_to_bronze(spark, tables)) == rows(
+        ingest.ingest_requests_to_bronze(spark, tables)
+    )

@@ -147,3 +147,8 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(prepare(spark), tables_dir, "raw_requests")
     parsed = ingest.missing_required_keys(ingest.parse_bodies(ingest.decode_bodies(raw)))
     return contract.schema_drift_report(parsed.where(F.col("is_object")), "value")
+
+
+WRITE_SPAN_LOG_SQL = f"""SELECT * EXCLUDE (t) REPLACE (year(t) AS year, month(t) AS month, day(t) AS day,
+                                   hour(t) AS hour)
+FROM (SELECT *, {iso_ts('ingested_at')} AS t FROM bronze_spans) WHERE t IS NOT NULL"""
