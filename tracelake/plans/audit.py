@@ -16,9 +16,12 @@ STAGES = [
 ]
 
 
-def stage_counts(bronze: DataFrame) -> DataFrame:
+def stage_counts(bronze: DataFrame, include_gold: bool = True) -> DataFrame:
     """One row of stage counts for the whole of ``bronze`` as one batch.
 
+    With ``include_gold=False`` the hourly and daily row counts are left out
+    (reported as 0), for jobs that stop at Silver.
+
     Each stage is counted by its own aggregate; the counts are stacked as
     (stage, n) rows and pivoted into one row.  Law: rows_loaded equals
     rows_malformed plus the rows kept by the malformed-row filter.
@@ -34,8 +37,6 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     orphans = calls.select("trace_id").distinct().join(
         conversations.select("trace_id"), "trace_id", "left_anti"
     )
-    hourly = gold.hourly_rollup(conversations)
-    daily = gold.daily_rollup(hourly)
 
     def count(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
@@ -52,9 +53,10 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
         count("roots", roots),
         count("conversations", conversations),
         count("traces_without_root", orphans),
-        count("hourly_rows", hourly),
-        count("daily_rows", daily),
     ]
+    if include_gold:
+        hourly = gold.hourly_rollup(conversations)
+        parts += [count("hourly_rows", hourly), count("daily_rows", gold.daily_rollup(hourly))]
     stacked = reduce(DataFrame.unionByName, parts)
     return stacked.groupBy().pivot("stage", STAGES).agg(F.first("n")).select(
         *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in STAGES]

@@ -77,7 +77,7 @@ def bronze_to_silver_hour(
     rows, conversations = conversations_for_traces(
         bronze, traces, hour - ctx, hour + timedelta(hours=1) + ctx, now
     )
-    stages = audit.stage_counts(rows).first().asDict()
+    stages = audit.stage_counts(rows, include_gold=False).first().asDict()
     written = upsert(spark, silver_path, conversations, SILVER)
     return RunCounts(rows_loaded=stages["rows_loaded"], conversations=written, stages=stages)
 
