@@ -111,23 +111,26 @@ def typed_columns(
     collect(schema, prefix)
     # Nested members read from their parent's column, so add level by level.
     df = _add_levels(df, value_col, schema, prefix)
-    df = df.select("*", *[json_type(F.col(n)).alias(f"{n}__t") for n, _ in paths])
+    # The variant's own type name: STRING, BIGINT (any JSON integer within
+    # 64 bits), DECIMAL(p,s) or DOUBLE (other numbers), BOOLEAN, OBJECT<...>,
+    # ARRAY<...>, or VOID for JSON null.
+    df = df.select("*", *[F.schema_of_variant(F.col(n)).alias(f"{n}__t") for n, _ in paths])
 
     def convert(name: str, data_type: DataType) -> tuple[Column, Column]:
         value, t = F.col(name), F.col(f"{name}__t")
-        empty = value.isNull() | (t == "null")
+        empty = value.isNull() | (t == "VOID")
         if isinstance(data_type, StringType):
-            ok = t == "string"
+            ok = t == "STRING"
             out = F.try_variant_get(value, "$", "string")
         elif isinstance(data_type, IntegerType):
             out = F.try_variant_get(value, "$", "int")
-            ok = (t == "integer") & out.isNotNull()
+            ok = (t == "BIGINT") & out.isNotNull()
         elif isinstance(data_type, DoubleType):
-            ok = t.isin("integer", "number")
+            ok = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
             out = F.try_variant_get(value, "$", "double")
         elif isinstance(data_type, StructType):
             parts = [convert(f"{name}_{f.name}", f.dataType) for f in data_type.fields]
-            ok = t == "object"
+            ok = t.startswith("OBJECT")
             for _, fits in parts:
                 ok = ok & fits
             out = F.struct(*[c.alias(f.name) for (c, _), f in zip(parts, data_type.fields)])
