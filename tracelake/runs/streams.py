@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.errors import AnalysisException
+
+from tracelake.schemas import BRONZE_SCHEMA
 from tracelake.session import prepare
 from tracelake.sources.bronze import read_bronze
 from tracelake.sources.scratch import new_work_dir
@@ -33,7 +36,11 @@ def stream_requests_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame
         await_rows(queries, total)
     finally:
         stop_all(queries)
-    return read_bronze(spark, f"{work}/bronze")
+    try:
+        return read_bronze(spark, f"{work}/bronze")
+    except AnalysisException:
+        # A stream that consumed no rows never created its sink folder.
+        return spark.createDataFrame([], BRONZE_SCHEMA)
 
 
 def stream_dedup_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
