@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.aggregates import long_sum, money_sum
 from tracelake.functions.hashing import mask_user_id
 from tracelake.functions.times import parse_iso, utc_date
-from tracelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from tracelake.schemas import SILVER_COLUMNS
 
 # Fields a span needs to reach Silver; NULL in any of them drops the row.
 REQUIRED_FOR_SILVER = ["event_id", "trace_id", "span_id", "agent_name", "span_kind", "start_time"]
@@ -55,10 +55,6 @@ def clean_spans(bronze: DataFrame) -> DataFrame:
     return dedup_latest(drop_malformed(bronze))
 
 
-def with_masked_user(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("user_id_hashed", mask_user_id("user_id_hashed"))
-
-
 def conversation_roots(spans: DataFrame) -> DataFrame:
     """Root spans (kind exactly ``conversation``) with conversation-level names.
 
@@ -236,7 +232,3 @@ def orphan_llm_traces(spans: DataFrame) -> DataFrame:
         .where((F.col("llm_calls") > 0) & (F.col("_roots") == 0))
         .drop("_roots")
     )
-
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)
