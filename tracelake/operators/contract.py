@@ -119,20 +119,28 @@ def schema_drift_report(objects: DataFrame, value_col: str = "value") -> DataFra
     is a broadcast of a constant-size table.
     """
     spark = objects.sparkSession
-    def entries(v):
-        return F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
-
-    top = objects.select(entries(F.col(value_col))).select(
-        F.col("key").alias("path"), F.col("value")
+    def entries(v: Column) -> Column:
+        return F.try_variant_get(v, "$", "map<string,variant>")
+
+    # Each top-level entry expands to itself and, for an object, its
+    # children as parent.child paths: one pass, no union of two branches.
+    top = objects.select(F.explode(entries(F.col(value_col))).alias("key", "value"))
+    children = F.coalesce(
+        F.map_entries(entries(F.col("value"))),
+        F.array().cast("array<struct<key:string,value:variant>>"),
     )
-    nested = (
-        top.where(json_type(F.col("value")) == "object")
-        .select(F.col("path").alias("parent"), entries(F.col("value")))
-        .select(F.concat_ws(".", "parent", "key").alias("path"), F.col("value"))
+    expanded = F.concat(
+        F.array(F.struct(F.col("key").alias("path"), F.col("value").alias("value"))),
+        F.transform(
+            children,
+            lambda e: F.struct(
+                F.concat_ws(".", F.col("key"), e["key"]).alias("path"), e["value"].alias("value")
+            ),
+        ),
     )
+    flat = top.select(F.explode(expanded).alias("p")).select("p.path", "p.value")
     observed = (
-        top.unionByName(nested)
-        .withColumn("t", json_type(F.col("value")))
+        flat.withColumn("t", json_type(F.col("value")))
         .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("bodies"),

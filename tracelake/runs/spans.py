@@ -144,9 +144,9 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields raw request bodies add, omit or retype against the span schema."""
     from tracelake.operators import ingest
 
-    raw = read_table(prepare(spark), tables_dir, "raw_requests")
-    parsed = ingest.missing_required_keys(ingest.parse_bodies(ingest.decode_bodies(raw)))
-    return contract.schema_drift_report(parsed.where(F.col("is_object")), "value")
+    raw = ingest.spread_for_parsing(read_table(prepare(spark), tables_dir, "raw_requests"))
+    checked = ingest.ingest_outcomes(raw)
+    return contract.schema_drift_report(checked.where(F.col("is_object")), "value")
 
 
 WRITE_SPAN_LOG_SQL = f"""SELECT * EXCLUDE (t) REPLACE (year(t) AS year, month(t) AS month, day(t) AS day,
