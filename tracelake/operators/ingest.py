@@ -37,6 +37,15 @@ ACCEPTED, INVALID_JSON, INVALID_EVENT, CONVERSION_ERROR = (
 )
 
 
+def _observed(df: DataFrame, stage: str, *metrics) -> DataFrame:
+    """Attach per-run counts (reported with the query's metrics).
+
+    The observation also stops Spark from pushing a later filter on these
+    columns below the parse, which would evaluate the parse twice.
+    """
+    return df.observe(f"{stage}_{uuid.uuid4().hex[:8]}", *metrics)
+
+
 def decode_bodies(raw: DataFrame) -> DataFrame:
     """Add ``text``: the body as UTF-8 text (see :func:`decode_body`)."""
     return raw.withColumn("text", decode_body(F.col("body"), F.col("is_base64")))
@@ -45,12 +54,13 @@ def decode_bodies(raw: DataFrame) -> DataFrame:
 def parse_bodies(decoded: DataFrame) -> DataFrame:
     """Add ``is_json`` and the parsed ``value`` (a variant) of ``text``."""
     wrapped = wrapped_value(F.col("text"))
-    return (
+    parsed = (
         decoded.withColumn("_wrapped", wrapped)
         .withColumn("is_json", is_single_json(F.col("text"), F.col("_wrapped")))
         .withColumn("value", F.when(F.col("is_json"), first_value(F.col("_wrapped"))))
         .drop("_wrapped")
     )
+    return _observed(parsed, "parse_bodies", F.count_if(F.col("is_json")).alias("json_bodies"))
 
 
 def missing_required_keys(parsed: DataFrame) -> DataFrame:
@@ -67,15 +77,6 @@ def missing_required_keys(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _observed(df: DataFrame, stage: str, *metrics) -> DataFrame:
-    """Attach per-run counts (reported with the query's metrics).
-
-    The observation also stops Spark from pushing a later filter on these
-    columns below the parse, which would evaluate the parse twice.
-    """
-    return df.observe(f"{stage}_{uuid.uuid4().hex[:8]}", *metrics)
-
-
 def ingest_outcomes(raw: DataFrame) -> DataFrame:
     """Classify every request: outcome, HTTP status and the accepted event id.
 
