@@ -65,3 +65,29 @@ def test_conversations_ignore_duplicated_input(spark):
     two = silver.reconstruct_conversations(bronze_df(spark, rows + rows[::2])).drop("processed_at")
     assert sorted(map(str, one.collect())) == sorted(map(str, two.collect()))
     assert one.where(F.col("trace_id") == "t1").first().total_tokens == 160
+
+
+def test_sums_are_conserved_from_silver_to_daily(spark):
+    from tests.conftest import data_dir
+    from tracelake.operators import gold
+    from tracelake.sources.tables import read_table
+
+    conversations = silver.reconstruct_conversations(read_table(spark, data_dir("odd"), "bronze_spans")).cache()
+    hourly = gold.hourly_rollup(conversations).cache()
+    daily = gold.daily_rollup(hourly)
+
+    def totals(df, n_col, err_col):
+        r = df.agg(
+            F.sum(n_col).alias("n"), F.sum(err_col).alias("e"),
+            F.sum("total_tokens").alias("t"), F.sum("total_cost_usd").alias("c"),
+        ).first()
+        return r.n, r.e, r.t, round(r.c, 9)
+
+    silver_totals = conversations.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("conversation_status") == "error").alias("e"),
+        F.sum("total_tokens").alias("t"), F.sum("total_cost_usd").alias("c"),
+    ).first()
+    want = (silver_totals.n, silver_totals.e, silver_totals.t, round(silver_totals.c, 9))
+    assert totals(hourly, "conversations", "error_count") == want
+    assert totals(daily, "conversations", "error_count") == want
