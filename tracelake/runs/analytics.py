@@ -16,6 +16,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hallucination_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest hallucination scores averaged per agent and UTC day."""
     return analytics.hallucination_rate(
         read_table(prepare(spark), tables_dir, "quality_scores"), _silver(spark, tables_dir)
     )
@@ -33,6 +34,7 @@ GROUP BY s.agent_name, CAST(s.conversation_start AS DATE)"""
 
 
 def token_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day token forecast per agent from a linear trend."""
     return analytics.token_forecast(_silver(spark, tables_dir))
 
 
@@ -80,6 +82,7 @@ FROM stats2 WHERE sd > 0 AND (cost - m) / sd >= 3"""
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: rows, late rows, largest lag, negative lags."""
     return analytics.late_arrival_report(read_table(prepare(spark), tables_dir, "bronze_spans"))
 
 
@@ -95,6 +98,7 @@ FROM b GROUP BY arrival_date"""
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: rows, redelivered copies and exact retries."""
     return analytics.redelivery_report(read_table(prepare(spark), tables_dir, "bronze_spans"))
 
 
@@ -111,14 +115,17 @@ FROM a JOIN d ON a.agent_name IS NOT DISTINCT FROM d.agent_name"""
 
 
 def unique_users_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-estimated distinct users per agent, customer and hour."""
     return analytics.unique_users_hourly_approx(_silver(spark, tables_dir))
 
 
 def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based daily latency percentiles per agent."""
     return analytics.latency_percentiles_approx(_silver(spark, tables_dir))
 
 
 def tool_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent, tool and UTC day: tool-call reliability and latency."""
     from tracelake.operators import silver
 
     bronze = read_table(prepare(spark), tables_dir, "bronze_spans")
@@ -140,6 +147,7 @@ FROM t GROUP BY agent_name, tool_name, day_bucket"""
 
 
 def agent_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent and version: volume, errors, duration and cost."""
     return analytics.agent_version_comparison(_silver(spark, tables_dir))
 
 

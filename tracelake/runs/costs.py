@@ -13,6 +13,7 @@ from tracelake.sources.tables import read_table
 
 
 def price_llm_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List-price cost of every distinct reported (model, input, output) usage."""
     prepare(spark)
     usage = (
         read_table(spark, tables_dir, "bronze_spans")
@@ -42,6 +43,7 @@ FROM u LEFT JOIN model_prices p ON u.model = p.model"""
 
 
 def normalize_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and token counts of every logged provider response, or a reject."""
     responses = read_table(prepare(spark), tables_dir, "provider_responses")
     return cost.normalize_responses(responses).select(
         "response_id", "family", "text", "input_tokens", "output_tokens", "rejected"
@@ -49,12 +51,14 @@ def normalize_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_llm_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage record of every logged provider response."""
     prepare(spark)
     normalized = cost.normalize_responses(read_table(spark, tables_dir, "provider_responses"))
     return cost.build_usage(normalized, read_table(spark, tables_dir, "model_prices"))
 
 
 def render_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provider request body of every queued prompt, or a reject."""
     return cost.render_requests(read_table(prepare(spark), tables_dir, "prompt_requests"))
 
 

@@ -20,6 +20,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw request body as text."""
     return ingest.decode_bodies(_raw(spark, tables_dir)).select(
         "arrival_ts", "is_base64", "body", "text"
     )
@@ -33,12 +34,14 @@ FROM raw_requests"""
 
 
 def parse_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each decoded body is exactly one JSON value."""
     return ingest.parse_bodies(ingest.decode_bodies(_raw(spark, tables_dir))).select(
         "arrival_ts", "body", "is_json"
     )
 
 
 def missing_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For JSON bodies: whether an object, and which required keys are absent."""
     parsed = ingest.parse_bodies(ingest.decode_bodies(_raw(spark, tables_dir)))
     return ingest.missing_required_keys(parsed.where(F.col("is_json"))).select(
         "arrival_ts", "body", "is_object", "missing"
@@ -46,12 +49,14 @@ def missing_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest endpoint's outcome for every raw request."""
     return ingest.ingest_outcomes(_raw(spark, tables_dir)).select(
         "arrival_ts", "body", "is_base64", F.col("status_code").cast("int"), "outcome", "event_id"
     )
 
 
 def conform_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted bodies typed into the 20 span columns, or conversion rejects."""
     accepted = ingest.ingest_outcomes(_raw(spark, tables_dir)).where(
         F.col("outcome") == ingest.ACCEPTED
     )
@@ -60,6 +65,7 @@ def conform_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_spans_by_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests numbered per trace in arrival order."""
     return ingest.order_spans_by_trace(_raw(spark, tables_dir))
 
 

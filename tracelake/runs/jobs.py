@@ -63,6 +63,7 @@ FROM silver GROUP BY date_trunc('hour', conversation_start)"""
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at every stage of a full Bronze-to-Gold run."""
     return audit.stage_counts(read_table(prepare(spark), tables_dir, "bronze_spans"))
 
 

@@ -20,6 +20,7 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def span_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elapsed milliseconds for every distinct start and end time pair."""
     pairs = (
         _bronze(spark, tables_dir)
         .where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
@@ -69,14 +70,17 @@ def span_status_from_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived parent of every deduplicated span with parseable times."""
     return enrich.link_spans(silver.clean_spans(_bronze(spark, tables_dir)))
 
 
 def propagate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and message of every span after failures flow up the tree."""
     return enrich.propagate_errors(silver.clean_spans(_bronze(spark, tables_dir)))
 
 
 def payload_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload previews of every span that has a payload."""
     return enrich.payload_previews(_bronze(spark, tables_dir))
 
 
@@ -87,10 +91,12 @@ FROM bronze_spans WHERE input_payload IS NOT NULL OR output_payload IS NOT NULL"
 
 
 def apply_span_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with the producer's defaults filled in."""
     return contract.apply_span_defaults(_bronze(spark, tables_dir))
 
 
 def validate_span_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract violations of every Bronze row."""
     return contract.validate_span_contract(_bronze(spark, tables_dir))
 
 

@@ -40,6 +40,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Bronze to Silver steps -------------------------------------------------
 
 def drop_malformed_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with every field Silver needs; empty strings kept."""
     return silver.drop_malformed(_bronze(spark, tables_dir))
 
 
@@ -47,6 +48,7 @@ DROP_MALFORMED_SPANS_SQL = f"WITH {DEDUP_CTE} SELECT * FROM clean"
 
 
 def dedup_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event: the latest ingested copy, with a total tie-break."""
     return silver.clean_spans(_bronze(spark, tables_dir))
 
 
@@ -54,6 +56,7 @@ DEDUP_SPANS_SQL = f"WITH {DEDUP_CTE} SELECT * FROM dedup"
 
 
 def conversation_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated root spans with conversation-level names; user ids masked."""
     return silver.conversation_roots(silver.clean_spans(_bronze(spark, tables_dir))).drop(
         "_ingested_ts"
     )
@@ -63,6 +66,7 @@ CONVERSATION_ROOTS_SQL = f"WITH {DEDUP_CTE}, {ROOTS_CTE} SELECT * EXCLUDE (inges
 
 
 def llm_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated LLM call spans with usage fields pulled out."""
     return silver.llm_spans(silver.clean_spans(_bronze(spark, tables_dir)))
 
 
@@ -70,6 +74,7 @@ LLM_SPANS_SQL = f"WITH {DEDUP_CTE}, {LLM_CTE} SELECT * FROM llm"
 
 
 def llm_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trace: LLM call count, token and cost sums, model, errors, steps."""
     rollup = silver.llm_rollup(silver.llm_spans(silver.clean_spans(_bronze(spark, tables_dir))))
     return rollup.select(
         "trace_id", "llm_call_count", "input_tokens", "output_tokens", "total_tokens",
@@ -83,6 +88,7 @@ SELECT trace_id, llm_call_count, input_tokens, output_tokens, total_tokens, tota
 
 
 def reconstruct_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rebuilt from every Bronze span in one batch."""
     return silver.reconstruct_conversations(_bronze(spark, tables_dir))
 
 
@@ -102,6 +108,7 @@ GROUP BY trace_id"""
 
 
 def mask_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct user id with its masked form."""
     values = _bronze(spark, tables_dir).select("user_id_hashed").distinct()
     return values.withColumn("masked", mask_user_id("user_id_hashed"))
 
@@ -111,6 +118,7 @@ FROM (SELECT DISTINCT user_id_hashed FROM bronze_spans)"""
 
 
 def hash_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct user id with the tracer's hash of it."""
     values = _bronze(spark, tables_dir).select("user_id_hashed").distinct()
     return values.withColumn("hashed", hash_user_id("user_id_hashed"))
 
@@ -133,6 +141,7 @@ AGENT_HOURLY_FROM_BRONZE_SQL = f"WITH {SILVER_CTE}, {hourly_from('silver')} SELE
 
 
 def daily_summary_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold daily rows built from every Bronze span through hourly rows."""
     return gold.daily_rollup(agent_hourly_from_bronze(spark, tables_dir))
 
 
@@ -142,6 +151,7 @@ DAILY_SUMMARY_FROM_BRONZE_SQL = (
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold hourly rows from the Silver snapshot."""
     return gold.hourly_rollup(_silver(spark, tables_dir))
 
 
@@ -149,6 +159,7 @@ HOURLY_ROLLUP_SQL = f"WITH {SNAPSHOT_CTE}, {hourly_from('snap')} SELECT * FROM h
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold daily rows rolled up from the snapshot's hourly rows."""
     return gold.daily_rollup(gold.hourly_rollup(_silver(spark, tables_dir)))
 
 
@@ -158,6 +169,7 @@ DAILY_ROLLUP_SQL = (
 
 
 def daily_true_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True daily distinct users and latency percentiles from conversations."""
     return gold.daily_true_metrics(_silver(spark, tables_dir))
 
 
@@ -171,6 +183,7 @@ FROM snap GROUP BY agent_name, customer_id, CAST(conversation_start AS DATE)"""
 
 
 def hourly_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard columns per hourly row, with cost per conversation."""
     return gold.hourly_dashboard(gold.hourly_rollup(_silver(spark, tables_dir)))
 
 
@@ -181,6 +194,7 @@ FROM hourly"""
 
 
 def conversations_in_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows starting in 31 May 2026, 23:00-24:00 UTC."""
     return gold.filter_start_hour(_silver(spark, tables_dir), SAMPLE_HOUR)
 
 
@@ -192,6 +206,7 @@ WHERE timezone('UTC', conversation_start) >= TIMESTAMP '2026-05-31 23:00:00'
 # --- Serving ------------------------------------------------------------------
 
 def agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: conversations, tokens, mean duration, LLM errors; busiest first."""
     return serving.agent_summary(_silver(spark, tables_dir))
 
 
@@ -204,6 +219,7 @@ FROM silver_snapshot GROUP BY agent_name ORDER BY conversations DESC, agent_name
 
 
 def events_by_agent_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw Bronze deliveries per agent in the 2026 arrival partitions."""
     return serving.events_by_agent(_bronze(spark, tables_dir).where(F.col("year") == SAMPLE_YEAR))
 
 
@@ -212,6 +228,7 @@ WHERE year = 2026 GROUP BY agent_name"""
 
 
 def preview_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most recent conversations of the snapshot."""
     return serving.preview_conversations(_silver(spark, tables_dir), 20)
 
 
@@ -221,6 +238,7 @@ FROM silver_snapshot ORDER BY conversation_start DESC, trace_id ASC LIMIT 20"""
 
 
 def customer_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant and UTC day: conversations, agents, tokens and cost."""
     return serving.customer_daily_cost(_silver(spark, tables_dir))
 
 
