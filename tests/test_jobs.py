@@ -172,3 +172,17 @@ def test_hourly_silver_job_reports_stage_counts(spark):
     assert stages["rows_loaded"] == 12 and stages["rows_malformed"] == 1
     assert stages["rows_unique"] == 10 and stages["conversations"] == 4 == counts.conversations
     assert stages["traces_without_root"] == 1
+
+
+def test_retention_tiers_and_rows_to_keep(spark):
+    from tracelake.operators.contract import retention_tiers
+
+    as_of = dt.date(2026, 6, 30)
+    rows = []
+    for i, age in enumerate([29, 30, 364, 365, -3]):
+        arrival = dt.datetime.combine(as_of - dt.timedelta(days=age), dt.time(5))
+        rows.append(span_row(f"e{i}", "t", "agent", "llm_call", "x", arrival, 10, "ok", None, USER_A, arrival=arrival))
+    report, keep = retention_tiers(bronze_df(spark, rows), as_of)
+    got = {r.tier: (r.partitions, r.row_count) for r in report.collect()}
+    assert got == {"hot": (2, 2), "archive": (2, 2), "expired": (1, 1)}
+    assert sorted(r.event_id for r in keep.collect()) == ["e0", "e1", "e2", "e4"]
