@@ -316,3 +316,27 @@ def test_status_rederived_from_messages(spark, tables):
                 assert r.derived_error_message == f"{r.error_type}: {text}"
         if r.status == "error" and r.error_type is not None and r.error_text is not None:
             assert r.consistent
+
+
+def test_defaults_fill_nulls_only(spark):
+    from tests.golden import bronze_df, span_row
+
+    start = dt.datetime(2026, 5, 17, 10)
+    row = list(span_row("e", "t", "agent", "llm_call", "x", start, 10, "ok", (1, 2, 0.5, "m"), "u"))
+    names = BRONZE_SCHEMA.fieldNames()
+    row[names.index("agent_version")] = None
+    row[names.index("status")] = None
+    row[names.index("customer_id")] = ""
+    row[names.index("sdk_version")] = None
+    row[names.index("llm_usage")] = (None, 2, None, None, "m")
+    twin = list(row)
+    row[names.index("event_id")] = None
+    twin[names.index("event_id")] = None
+    df = bronze_df(spark, [tuple(row), tuple(twin)])
+    got = contract.apply_span_defaults(df).collect()
+    a, b = got
+    assert (a.agent_version, a.status, a.customer_id, a.sdk_version) == ("1.0.0", "ok", "", "0.1.0")
+    assert tuple(a.llm_usage) == (0, 2, 0, 0.0, "m")
+    assert a.event_id is not None and a.event_id == b.event_id and len(a.event_id) == 36
+    again = contract.apply_span_defaults(df).collect()
+    assert [r.event_id for r in again] == [r.event_id for r in got]
