@@ -91,3 +91,19 @@ def test_sums_are_conserved_from_silver_to_daily(spark):
     want = (silver_totals.n, silver_totals.e, silver_totals.t, round(silver_totals.c, 9))
     assert totals(hourly, "conversations", "error_count") == want
     assert totals(daily, "conversations", "error_count") == want
+
+
+def test_masking_and_hashing_edge_cases(spark):
+    from tracelake.functions.hashing import hash_user_id
+
+    df = spark.createDataFrame(
+        [("",), ("0123456789abcdef",), ("0123456789ABCDEF",), ("0123456789abcdef\n",), (None,), ("u123",)],
+        "u string",
+    )
+    rows = df.select(mask_user_id("u").alias("m"), hash_user_id("u").alias("h")).collect()
+    assert rows[0].m == "e3b0c44298fc1c14" and rows[0].h is None
+    assert rows[1].m == "0123456789abcdef"
+    assert rows[2].m == "2125b2c332b1113a"
+    assert rows[3].m != "0123456789abcdef\n" and len(rows[3].m) == 16
+    assert rows[4].m is None and rows[4].h is None
+    assert rows[5].h == "06c0a1fbb20ef076"
