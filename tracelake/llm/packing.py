@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -39,48 +41,54 @@ END_OF_DOCUMENT = 1
 BINS = 64
 PATTERN_DOCUMENTS = 4
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
     """Token ids of texts, remembering the ids of words seen before.
 
-    For tokenizers that drop white space and split the rest by a pattern: each
-    word is encoded by itself, which gives the same ids as the whole text and
-    is many times faster.
+    For byte-level tokenizers that fold case, drop white space and split the
+    rest by a pattern: each word is encoded by itself, which gives the same ids
+    as the whole text and is several times faster.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
-        self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.pattern = regex.compile(pattern)
+        # The same for lower-case ASCII, where the standard library is faster.
+        self.ascii_pattern = re.compile(
+            pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").replace(r"\s", r"\t-\r\x20")
+        )
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        self.learn({w for w in words if w not in self.words})
-        ids = b"".join(map(self.words.__getitem__, words))
-        for memory in (self.words, self.parts):
-            if len(memory) > REMEMBERED_WORDS:
-                memory.clear()
-        return ids
-
-    def learn(self, words: set[str]) -> None:
-        parts = {w: self.split(w) for w in words}
-        new = list({p for split in parts.values() for p in split if p not in self.parts})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []):
-            self.parts[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
-        for word, split in parts.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, split))
-
-    def split(self, word: str) -> list[str]:
-        if any(s in word for s in self.special):
-            return [word]
-        return self.pattern.findall(word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word))
+        if any(s in text for s in self.special):
+            return self.encode_plainly(text)
+        if text.isascii():
+            words = self.ascii_pattern.findall(text.lower())
+        else:  # a capital sigma becomes a plain one, wherever it stands
+            words = self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        for word in [w for w in words if w not in known]:
+            known[word] = self.encode_word(word)
+        return b"".join(map(known.__getitem__, words))
+
+    def encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():  # such bytes stand for themselves in the vocabulary
+            ids = [token.id for token in self.model.tokenize(word)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return self.encode_plainly(word)
+
+    def encode_plainly(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
