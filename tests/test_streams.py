@@ -33,7 +33,7 @@ def test_ingest_stream_survives_restart(spark):
     args = (spark, src, f"{work}/bronze", f"{work}/rejects", f"{work}/ckpt")
     first = ingest_stream.stream_to_bronze(*args, max_files_per_trigger=1, trigger="1 second")
     # Stop after the first micro-batch, then resume from the checkpoint.
-    await_rows(first, 1, timeout_s=300)
+    await_rows(first, 1)
     stop_all(first)
     second = ingest_stream.stream_to_bronze(*args, max_files_per_trigger=1, trigger="1 second")
     t0 = time.monotonic()
@@ -60,11 +60,11 @@ def test_stream_dedup_takes_a_later_copy_from_a_later_batch(spark):
     bronze_df(spark, [early, other]).coalesce(1).write.parquet(src)
     args = (spark, src, f"{work}/dedup", f"{work}/ckpt")
     q = bronze_streams.stream_dedup(*args, trigger="1 second")
-    await_rows([q], 2, timeout_s=300)
+    await_rows([q], 2)
     stop_all([q])
     bronze_df(spark, [late]).coalesce(1).write.mode("append").parquet(src)
     q = bronze_streams.stream_dedup(*args, trigger="1 second")
-    await_rows([q], 1, timeout_s=300)
+    await_rows([q], 1)
     stop_all([q])
     got = read_managed(spark, f"{work}/dedup", bronze_streams.DEDUP_TABLE)
     want = silver.clean_spans(bronze_df(spark, [early, other, late]))

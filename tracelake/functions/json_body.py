@@ -56,7 +56,8 @@ def json_type(value: Column) -> Column:
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(s == "STRING", "string")
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        # Integers are decimals only when too long for BIGINT; DECIMAL(1,0) is a number like 5.0.
+        .when(s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
         .when(s == "BOOLEAN", "boolean")
         .when(s.startswith("OBJECT"), "object")

@@ -100,10 +100,13 @@ def cost_spike_alerts(silver: DataFrame, z_threshold: float = SPIKE_Z) -> DataFr
     )
     zeros = (n - F.size("prev")) * F.col("trailing_mean") * F.col("trailing_mean")
     stats = stats.withColumn("trailing_std", F.sqrt((sq + zeros) / n))
+    # Equal costs deviate by 0, whatever rounding leaves in the sum above.
+    lowest = F.when(F.size("prev") < SPIKE_WINDOW_HOURS, F.least(F.array_min("prev"), F.lit(0.0))).otherwise(F.array_min("prev"))
+    highest = F.when(F.size("prev") < SPIKE_WINDOW_HOURS, F.greatest(F.array_max("prev"), F.lit(0.0))).otherwise(F.array_max("prev"))
     stats = stats.withColumn(
         "z_score",
         F.when(
-            F.col("trailing_std") > 0,
+            (lowest < highest) & (F.col("trailing_std") > 0),
             (F.col("cost") - F.col("trailing_mean")) / F.col("trailing_std"),
         ),
     )

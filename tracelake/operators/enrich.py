@@ -239,16 +239,17 @@ def link_spans(spans: DataFrame) -> DataFrame:
     return local.unionByName(fixed)
 
 
-def propagate_errors(spans: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def propagate_errors(spans: DataFrame) -> DataFrame:
     """Mark every ancestor of a failed span with that failure.
 
     Ancestors follow the stored ``parent_span_id`` within a trace; every span
     carrying the parent's id is a parent.  Each span takes the first failure
     (earliest parsed start, unparseable last, then smallest span id) among
     itself and all spans below it.  The failures flow one level up per round
-    as a join and an aggregate over the child-to-parent edges, until nothing
-    changes, so depth is unbounded and cycles settle too.  Each round is
-    checkpointed to keep the plan short.
+    as a join and an aggregate over the child-to-parent edges.  Only spans whose
+    first failure changed in the last round are lifted, until none did, so
+    depth is unbounded and cycles settle too.  Each round is checkpointed to
+    keep the plan short.
     """
     base = spans.select(
         "event_id", "trace_id", "span_id", "parent_span_id", "status", "error_message",
@@ -272,28 +273,22 @@ def propagate_errors(spans: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .agg(F.min("own").alias("best"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    changed = below
+    while True:
         lifted = (
-            edges.join(
-                below.withColumnRenamed("node", "child").withColumnRenamed("best", "child_best"),
-                ["trace_id", "child"],
-                "left",
-            )
-            .select("trace_id", "node", F.least("own", "child_best").alias("cand"))
-            .where(F.col("cand").isNotNull())
+            edges.join(changed.select("trace_id", F.col("node").alias("child"), "best"), ["trace_id", "child"])
             .groupBy("trace_id", "node")
-            .agg(F.min("cand").alias("best"))
-            .checkpoint(eager=True)
+            .agg(F.min("best").alias("best"))
         )
         changed = (
             lifted.join(below.withColumnRenamed("best", "old"), ["trace_id", "node"], "left")
-            .where(F.col("old").isNull() | (F.col("best") != F.col("old")))
-            .limit(1)
-            .count()
+            .where(F.col("old").isNull() | (F.col("best") < F.col("old")))
+            .drop("old")
+            .checkpoint(eager=True)
         )
-        below = lifted
-        if changed == 0:
+        if changed.isEmpty():
             break
+        below = below.unionByName(changed).groupBy("trace_id", "node").agg(F.min("best").alias("best")).checkpoint(eager=True)
     result = base.join(below.withColumnRenamed("node", "span_id"), ["trace_id", "span_id"], "left")
     first = F.least("own", "best")
     return result.select(

@@ -21,7 +21,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.functions.times import arrival_hour, parse_iso, utc_hour
+from tracelake.functions.times import arrival_hour, utc_hour
 from tracelake.operators import gold, silver
 from tracelake.plans import audit
 from tracelake.sources.bronze import hour_predicate, range_predicate, read_bronze
@@ -134,52 +134,33 @@ def silver_to_gold_hour(
     return RunCounts(0, 0, n_hourly, n_daily)
 
 
-def last_rebuild_hours(bronze: DataFrame, start: datetime, end: datetime, context_hours: int) -> DataFrame:
-    """Per trace, the last arrival hour of [start, end) whose run yields a conversation.
-
-    An hourly run replaces a trace's Silver row only when the spans in its
-    context window hold a usable root (kind ``conversation``, the fields
-    Silver needs present, a start that parses), so the state after running
-    every hour in order is the conversation built at the last such hour.
-    """
-    ctx = timedelta(hours=context_hours)
-    with_hour = bronze.withColumn("_arrival", arrival_hour())
-    in_range = with_hour.where(range_predicate(start, end)).select("trace_id", "_arrival").distinct()
-    roots = (
-        silver.drop_malformed(with_hour.where(range_predicate(start - ctx, end + ctx)))
-        .where((F.col("span_kind") == silver.ROOT_KIND) & parse_iso("start_time").isNotNull())
-        .select("trace_id", F.col("_arrival").alias("_root_arrival"))
-        .distinct()
-    )
-    secs = context_hours * 3600
-    near = (F.unix_seconds("_root_arrival") >= F.unix_seconds("_arrival") - secs) & (
-        F.unix_seconds("_root_arrival") <= F.unix_seconds("_arrival") + secs
-    )
-    return (
-        in_range.join(roots, "trace_id")
-        .where(near)
-        .groupBy("trace_id")
-        .agg(F.max("_arrival").alias("run_hour"))
-    )
-
-
 def backfill_conversations(
     bronze: DataFrame, start: datetime, end: datetime, context_hours: int = 1, now: Column | None = None
 ) -> DataFrame:
-    """The conversations hour-by-hour runs over [start, end) would leave in Silver."""
+    """The conversations hour-by-hour runs over [start, end) would leave in Silver.
+
+    Every span goes to each run hour that would read it: within
+    ``context_hours`` of its arrival and with its trace seen in that hour.  The
+    run hour is put before the event and trace ids, so spans are deduplicated
+    and conversations built per run; of each trace's conversations the last
+    run's stays.
+    """
     ctx = timedelta(hours=context_hours)
-    runs = last_rebuild_hours(bronze, start, end, context_hours)
-    secs = context_hours * 3600
+    hour = (F.unix_seconds(arrival_hour()) / 3600).cast("bigint")
+    runs = bronze.where(range_predicate(start, end)).select("trace_id", hour.alias("_run")).distinct()
     rows = (
         bronze.where(range_predicate(start - ctx, end + ctx))
         .join(runs, "trace_id")
-        .where(
-            (F.unix_seconds(arrival_hour()) >= F.unix_seconds("run_hour") - secs)
-            & (F.unix_seconds(arrival_hour()) <= F.unix_seconds("run_hour") + secs)
-        )
-        .drop("run_hour")
+        .where(F.abs(hour - F.col("_run")) <= context_hours)
     )
-    return silver.reconstruct_conversations(rows, now)
+    run = F.concat(F.col("_run").cast("string"), F.lit("/"))
+    per_run = rows.withColumns({c: F.concat(run, c) for c in ("event_id", "trace_id")}).drop("_run")
+    built = silver.reconstruct_conversations(per_run, now)
+    run_hour = F.substring_index("trace_id", "/", 1).cast("bigint")
+    trace = F.expr("substring(trace_id, locate('/', trace_id) + 1)")
+    fields = F.struct(*[c for c in built.columns if c != "trace_id"])
+    last = built.groupBy(trace.alias("trace_id")).agg(F.max_by(fields, run_hour).alias("last"))
+    return last.select("trace_id", "last.*").select(*built.columns)
 
 
 def backfill(

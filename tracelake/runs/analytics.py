@@ -78,7 +78,8 @@ COST_SPIKE_ALERTS_SQL = f"""WITH {SNAPSHOT_CTE}, hourly AS (
 )
 SELECT agent_name, hour_bucket, cost, m AS trailing_mean, sd AS trailing_std,
        (cost - m) / sd AS z_score
-FROM stats2 WHERE sd > 0 AND (cost - m) / sd >= 3"""
+FROM stats2 WHERE sd > 0 AND (cost - m) / sd >= 3
+  AND len(list_distinct(list_concat(prev, CASE WHEN len(prev) < 24 THEN [0.0] ELSE [] END))) > 1"""
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ are visible to DuckDB as views named after them.
 
 from __future__ import annotations
 
-ISO_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?"
+ISO_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
 
 
 def iso_ts(x: str) -> str:

@@ -17,10 +17,10 @@ from tracelake.sources.scratch import new_work_dir
 from tracelake.sources.table_store import read_managed
 from tracelake.sources.tables import read_table
 from tracelake.streaming import bronze_streams, ingest_stream
-from tracelake.streaming.control import await_rows, stop_all
+from tracelake.streaming.control import await_rows, stop_all, table_glob
 
-RAW_FILE = "raw_requests.parquet"
-BRONZE_FILE = "bronze_spans.parquet"
+RAW_FILES = table_glob("raw_requests")
+BRONZE_FILES = table_glob("bronze_spans")
 
 
 def stream_requests_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_requests_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame
     work = new_work_dir(spark, "ingest-stream")
     total = read_table(spark, tables_dir, "raw_requests").count()
     queries = ingest_stream.stream_to_bronze(
-        spark, tables_dir, f"{work}/bronze", f"{work}/rejects", f"{work}/checkpoints", file_glob=RAW_FILE
+        spark, tables_dir, f"{work}/bronze", f"{work}/rejects", f"{work}/checkpoints", file_glob=RAW_FILES
     )
     try:
         await_rows(queries, total)
@@ -46,13 +46,9 @@ def stream_dedup_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze streamed through live dedup; the dedup table once caught up."""
     prepare(spark)
     work = new_work_dir(spark, "dedup-stream")
-    total = read_table(spark, tables_dir, "bronze_spans").count()
     path = f"{work}/bronze_deduplicated"
-    q = bronze_streams.stream_dedup(spark, tables_dir, path, f"{work}/checkpoint", file_glob=BRONZE_FILE)
-    try:
-        await_rows([q], total)
-    finally:
-        stop_all([q])
+    q = bronze_streams.stream_dedup(spark, tables_dir, path, f"{work}/checkpoint", file_glob=BRONZE_FILES, trigger=None)
+    q.awaitTermination()
     return read_managed(spark, path, bronze_streams.DEDUP_TABLE)
 
 
@@ -60,15 +56,11 @@ def stream_events_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live per-agent, per-arrival-day delivery counts once Bronze is consumed."""
     prepare(spark)
     work = new_work_dir(spark, "agent-counts")
-    total = read_table(spark, tables_dir, "bronze_spans").count()
     path = f"{work}/events_by_agent_day"
     q = bronze_streams.stream_events_by_agent(
-        spark, tables_dir, path, f"{work}/checkpoint", file_glob=BRONZE_FILE
+        spark, tables_dir, path, f"{work}/checkpoint", file_glob=BRONZE_FILES, trigger=None
     )
-    try:
-        await_rows([q], total)
-    finally:
-        stop_all([q])
+    q.awaitTermination()
     return read_managed(spark, path, bronze_streams.AGENT_COUNTS_TABLE)
 
 

@@ -20,8 +20,8 @@ from tracelake.functions.times import arrival_date, arrival_hour, parse_iso
 from tracelake.operators import silver
 from tracelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from tracelake.sources.bronze import range_predicate, read_bronze
-from tracelake.sources.table_store import SILVER, TableSpec, ensure_table, upsert
-from tracelake.streaming.control import DEFAULT_TRIGGER, read_file_stream
+from tracelake.sources.table_store import SILVER, TableSpec, ensure_table, read_managed, upsert
+from tracelake.streaming.control import DEFAULT_TRIGGER, read_file_stream, trigger_options
 
 DEDUP_TABLE = TableSpec("bronze_deduplicated", BRONZE_SCHEMA, ["event_id"], ["year", "month", "day"])
 AGENT_COUNTS_TABLE = TableSpec(
@@ -51,32 +51,28 @@ def stream_dedup(
     dedup_path: str,
     checkpoint_dir: str,
     file_glob: str | None = None,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest copy of every event as Bronze streams in.
 
-    A streaming aggregate holds, per ``event_id``, the greatest row under the
-    same order as batch dedup (latest parsed ``ingested_at``, then the whole
-    row), so a later copy replaces an earlier one even when it arrives in a
-    later micro-batch.  Each micro-batch's changed winners are upserted into
-    the dedup table.
+    Each micro-batch is put together with the stored rows of the same events,
+    deduplicated like a batch table, and upserted.  So a later copy replaces an
+    earlier one even when it arrives in a later micro-batch, and nothing but
+    the table itself has to be remembered.
     """
     ensure_table(spark, dedup_path, DEDUP_TABLE)
-    spans = silver.drop_malformed(
-        read_file_stream(spark, source_dir, BRONZE_SCHEMA, file_glob, max_files_per_trigger)
-    )
-    order = F.struct(parse_iso("ingested_at").alias("_ingested_ts"), *[F.col(c) for c in BRONZE_COLUMNS])
-    winners = (
-        spans.groupBy("event_id")
-        .agg(F.max(order).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in BRONZE_COLUMNS])
-    )
+    spans = read_file_stream(spark, source_dir, BRONZE_SCHEMA, file_glob, max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = read_managed(spark, dedup_path, DEDUP_TABLE).join(batch.select("event_id").distinct(), "event_id", "left_semi")
+        latest = silver.clean_spans(batch.select(*BRONZE_COLUMNS).unionByName(known.select(*BRONZE_COLUMNS)))
+        upsert(spark, dedup_path, latest.select(*BRONZE_COLUMNS), DEDUP_TABLE)
+
     return (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(_upsert_each_batch(spark, dedup_path, DEDUP_TABLE))
+        spans.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger)
+        .trigger(**trigger_options(trigger))
         .start()
     )
 
@@ -87,7 +83,7 @@ def stream_events_by_agent(
     counts_path: str,
     checkpoint_dir: str,
     file_glob: str | None = None,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of delivered spans per agent and arrival day.
@@ -104,7 +100,7 @@ def stream_events_by_agent(
         counts.writeStream.outputMode("update")
         .foreachBatch(_upsert_each_batch(spark, counts_path, AGENT_COUNTS_TABLE))
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger)
+        .trigger(**trigger_options(trigger))
         .start()
     )
 
@@ -144,7 +140,7 @@ def stream_silver_refresh(
     checkpoint_dir: str,
     file_glob: str | None = None,
     context_hours: int = 1,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """After each Bronze micro-batch, rebuild and upsert the touched conversations.
@@ -165,6 +161,6 @@ def stream_silver_refresh(
     return (
         spans.writeStream.foreachBatch(refresh)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger)
+        .trigger(**trigger_options(trigger))
         .start()
     )
