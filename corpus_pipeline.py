@@ -24,7 +24,7 @@ from tracelake.sources.scratch import new_work_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    described = docs.select("doc_id", statistics(F.col("text")).alias("stats"))
+    described = docs.select("doc_id", statistics(F.col("text")).alias("stats")).checkpoint()
     model = learn_from_labels(described, read_corpus(spark, tables_dir, "labels"))
     return docs.where(model.score(statistics(F.col("text"))) >= ACCEPT_SCORE)
 

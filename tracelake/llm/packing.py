@@ -41,7 +41,7 @@ END_OF_DOCUMENT = 1
 BINS = 64
 PATTERN_DOCUMENTS = 4
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 class WordEncoder:
