@@ -86,16 +86,17 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     inside = listed.where("key IS NOT NULL").distinct()
     if inside.count() > MAX_LISTED:
         raise ValueError(f"a URL list may hold at most {MAX_LISTED} keys")
-    outside = universe.where("key IS NOT NULL").join(inside, "key", "left_anti")
     levels: list[BloomLevel] = []
-    current, others = inside, outside
+    current, others = inside, universe.where("key IS NOT NULL")
     while len(levels) < MAX_LEVELS:
         n_keys = current.count()
         if not n_keys:
             return Cascade(tuple(levels))
         levels.append(build_level(current, n_keys, salt=len(levels)))
-        accepted = others.where(levels[-1].contains(F.col("key"))).distinct().checkpoint()
-        current, others = accepted, current
+        accepted = others.where(levels[-1].contains(F.col("key"))).distinct()
+        if len(levels) == 1:  # the universe holds the listed keys as well
+            accepted = accepted.join(inside, "key", "left_anti")
+        current, others = accepted.checkpoint(), current
     raise RuntimeError("the cascade does not end; its hash functions are too weak for these keys")
 
 
