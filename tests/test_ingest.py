@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tracelake.operators import ingest
+from tracelake.plans import ingest_job
 from tracelake.runs import ingest as runs
 from tracelake.schemas import RAW_REQUEST_SCHEMA, SPAN_SCHEMA
+from tracelake.sources.scratch import new_work_dir
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 B64 = re.compile(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
@@ -239,3 +241,18 @@ def test_numbering_is_exact_for_a_hot_group(spark):
         items.sort()
         assert [s for s, _, _ in items] == list(range(1, len(items) + 1))
         assert [(t, b) for _, t, b in items] == sorted((t, b) for _, t, b in items)
+
+
+def test_ingest_job_notices_a_lost_row(spark, monkeypatch):
+    work = new_work_dir(spark, "test-lost")
+    raw = spark.createDataFrame(
+        [("{}", False, dt.datetime(2026, 5, 1)), ("no json", False, dt.datetime(2026, 5, 1))], RAW_REQUEST_SCHEMA
+    )
+    counts = ingest_job.ingest_to_bronze(raw, f"{work}/b", f"{work}/r")
+    assert (counts.rows_read, counts.rows_landed, counts.rows_rejected) == (2, 0, 2)
+    none = ingest_job.ingest_to_bronze(raw.limit(0), f"{work}/b", f"{work}/r")
+    assert none.rows_read == 0
+    classify = ingest_job.classify_requests
+    monkeypatch.setattr(ingest_job, "classify_requests", lambda df: classify(df).where("body <> '{}'"))
+    with pytest.raises(RuntimeError, match="lost rows"):
+        ingest_job.ingest_to_bronze(raw, f"{work}/b", f"{work}/r")

@@ -186,3 +186,64 @@ def test_retention_tiers_and_rows_to_keep(spark):
     got = {r.tier: (r.partitions, r.row_count) for r in report.collect()}
     assert got == {"hot": (2, 2), "archive": (2, 2), "expired": (1, 1)}
     assert sorted(r.event_id for r in keep.collect()) == ["e0", "e1", "e2", "e4"]
+
+
+def test_replacing_an_hour_removes_groups_that_moved_away(spark):
+    start = dt.datetime(2026, 5, 17, 10)
+    rows = [
+        span_row("r1", "t1", "old-agent", "conversation", "conversation", start, 10, "ok", None, USER_A),
+        span_row("r2", "t2", "agent", "conversation", "conversation", start, 10, "ok", None, USER_A),
+        span_row("r3", "t3", "old-agent", "conversation", "conversation", start + dt.timedelta(days=1), 10, "ok",
+                 None, USER_A),
+    ]
+    before = silver.reconstruct_conversations(bronze_df(spark, rows))
+    after = before.withColumn("agent_name", F.when(F.col("trace_id") == "t1", "agent").otherwise(F.col("agent_name")))
+    work = new_work_dir(spark, "test-replace")
+    hourly, daily = f"{work}/h", f"{work}/d"
+    for hour in (start, start + dt.timedelta(days=1)):
+        hourly_jobs.silver_to_gold_hour(spark, before, hourly, daily, hour)
+
+    def groups(path, spec, bucket):
+        return sorted((r.agent_name, r[bucket].day, r.conversations) for r in read_managed(spark, path, spec).collect())
+
+    hourly_jobs.silver_to_gold_hour(spark, after, hourly, daily, start)
+    assert groups(hourly, HOURLY, "hour_bucket") == [("agent", 17, 2), ("old-agent", 17, 1), ("old-agent", 18, 1)]
+    for _ in range(2):
+        hourly_jobs.silver_to_gold_hour(spark, after, hourly, daily, start, replace_range=True)
+        assert groups(hourly, HOURLY, "hour_bucket") == [("agent", 17, 2), ("old-agent", 18, 1)]
+        assert groups(daily, DAILY, "day_bucket") == [("agent", 17, 2), ("old-agent", 18, 1)]
+    # An hour that lost all its conversations disappears as well.
+    empty = after.where("trace_id = 't3'")
+    hourly_jobs.silver_to_gold_hour(spark, empty, hourly, daily, start, replace_range=True)
+    assert groups(hourly, HOURLY, "hour_bucket") == [("old-agent", 18, 1)] == groups(daily, DAILY, "day_bucket")
+
+
+def test_backfill_can_replace_gold(spark):
+    bronze = _bronze_path(spark, _spread_rows())
+    work = new_work_dir(spark, "test-backfill-replace")
+    paths = [f"{work}/{t}" for t in ("s", "h", "d")]
+    span = (dt.datetime(2026, 5, 31, 21), dt.datetime(2026, 6, 1, 4))
+    hourly_jobs.backfill(spark, bronze, *paths, *span)
+    want = _rows(read_managed(spark, paths[1], HOURLY)), _rows(read_managed(spark, paths[2], DAILY))
+    # A group that no conversation backs.
+    gone = read_managed(spark, paths[1], HOURLY).limit(1).withColumn("customer_id", F.lit("moved"))
+    upsert(spark, paths[1], gone, HOURLY)
+    hourly_jobs.backfill(spark, bronze, *paths, *span, replace_range=True)
+    assert (_rows(read_managed(spark, paths[1], HOURLY)), _rows(read_managed(spark, paths[2], DAILY))) == want
+
+
+def test_stored_layers_answer_sql(spark):
+    from tracelake.sources.sql_views import open_warehouse
+
+    bronze = _bronze_path(spark, golden_rows())
+    work = new_work_dir(spark, "test-views")
+    paths = [f"{work}/{t}" for t in ("s", "h", "d")]
+    hourly_jobs.backfill(spark, bronze, *paths, dt.datetime(2026, 5, 17, 10), dt.datetime(2026, 5, 17, 12))
+    open_warehouse(spark, bronze, *paths)
+    assert spark.sql("SELECT count(*) FROM bronze_events").first()[0] == len(golden_rows())
+    counts = {
+        spark.sql(f"SELECT {total} FROM {view}").first()[0]
+        for total, view in (("count(*)", "silver_conversations"), ("sum(conversations)", "gold_agent_hourly"),
+                            ("sum(conversations)", "gold_daily_summary"))
+    }
+    assert counts == {5}

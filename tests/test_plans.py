@@ -6,6 +6,7 @@ from tests.conftest import data_dir
 from tracelake.runs import costs, warehouse
 from tracelake.sources.bronze import read_bronze_hour, read_bronze_range, write_bronze
 from tracelake.sources.scratch import new_work_dir
+from tracelake.sources.table_store import SILVER, partitions_of, read_managed, write_table
 from tracelake.sources.tables import read_table
 
 
@@ -42,3 +43,13 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(warehouse.events_by_agent_year(spark, data_dir("sf0.001")))
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "agent_name" in schema and "input_payload" not in schema
+
+
+def test_upserts_read_only_the_touched_dates(spark):
+    path = f"{new_work_dir(spark, 'test-prune')}/silver"
+    stored = read_table(spark, data_dir("sf0.001"), "silver_snapshot")
+    write_table(stored, path, SILVER)
+    touched = stored.limit(1).select(*SILVER.partitions)
+    plan = _plan(partitions_of(read_managed(spark, path, SILVER), touched, SILVER))
+    filters = plan[plan.index("PartitionFilters: [") : plan.index("PushedFilters")]
+    assert str(touched.first().conversation_date) in filters

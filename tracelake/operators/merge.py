@@ -12,6 +12,12 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def unmatched_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose keys match no source row."""
+    source_keys = source.select(*keys)
+    return target.join(source_keys, null_safe_match(target, source_keys, keys), "left_anti")
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows win; target rows whose keys match no source row stay.
 
@@ -19,6 +25,4 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
     null-safely, so a group with a NULL key is matched rather than inserted
     again on a re-run.
     """
-    source_keys = source.select(*keys)
-    kept = target.join(source_keys, null_safe_match(target, source_keys, keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return unmatched_rows(target, source, keys).unionByName(source.select(*target.columns))

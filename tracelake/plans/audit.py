@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.times import parse_iso
+from tracelake.functions.times import parse_iso, utc_date, utc_hour
 from tracelake.operators import gold, silver
 
 STAGES = [
@@ -16,48 +16,42 @@ STAGES = [
 ]
 
 
-def stage_counts(bronze: DataFrame, include_gold: bool = True) -> DataFrame:
+def spans_for_silver(bronze: DataFrame) -> DataFrame:
+    """Deduplicated spans without payloads, checkpointed for several readers."""
+    return silver.clean_spans(bronze).drop("input_payload", "output_payload").checkpoint(eager=True)
+
+
+def stage_counts(bronze: DataFrame, clean: DataFrame | None = None, include_gold: bool = True) -> DataFrame:
     """One row of stage counts for the whole of ``bronze`` as one batch.
 
-    With ``include_gold=False`` the hourly and daily row counts are left out
-    (reported as 0), for jobs that stop at Silver.
+    ``clean`` is the result of :func:`spans_for_silver`, where the caller has it
+    already.  With ``include_gold=False`` the hourly and daily row counts are
+    left out (reported as 0), for jobs that stop at Silver.
 
-    Each stage is counted by its own aggregate; the counts are stacked as
-    (stage, n) rows and pivoted into one row.  Law: rows_loaded equals
+    There is one aggregate over Bronze, one over the clean spans and two over
+    traces; Gold rows are counted by their keys.  Law: rows_loaded equals
     rows_malformed plus the rows kept by the malformed-row filter.
     """
-    # Deduplicated once; payloads are not needed past deduplication, so the
-    # narrow rows are checkpointed and every later stage reads them.
-    clean = (
-        silver.clean_spans(bronze).drop("input_payload", "output_payload").checkpoint(eager=True)
-    )
-    roots = silver.conversation_roots(clean)
+    clean = spans_for_silver(bronze) if clean is None else clean
     conversations = silver.conversations_from_clean(clean)
-    calls = silver.llm_spans(clean).where(F.col("start").isNotNull())
-    orphans = calls.select("trace_id").distinct().join(
-        conversations.select("trace_id"), "trace_id", "left_anti"
-    )
+    malformed = F.greatest(*[F.col(c).isNull() for c in silver.REQUIRED_FOR_SILVER])
 
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
+    def gold_rows(bucket: Column) -> Column:
+        return F.count_distinct(F.struct(*gold.GROUP_KEYS, bucket)) if include_gold else F.lit(0)
 
     parts = [
-        count("rows_loaded", bronze),
-        bronze.agg(
-            F.count_if(
-                F.greatest(*[F.col(c).isNull() for c in silver.REQUIRED_FOR_SILVER])
-            ).alias("n")
-        ).select(F.lit("rows_malformed").alias("stage"), "n"),
-        count("rows_unique", clean),
-        count("rows_bad_start", clean.where(parse_iso("start_time").isNull())),
-        count("roots", roots),
-        count("conversations", conversations),
-        count("traces_without_root", orphans),
+        bronze.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(malformed).alias("rows_malformed")),
+        clean.agg(
+            F.count(F.lit(1)).alias("rows_unique"),
+            F.count_if(parse_iso("start_time").isNull()).alias("rows_bad_start"),
+            F.count_if(F.col("span_kind") == silver.ROOT_KIND).alias("roots"),
+        ),
+        conversations.agg(
+            F.count(F.lit(1)).alias("conversations"),
+            gold_rows(utc_hour("conversation_start")).alias("hourly_rows"),
+            gold_rows(utc_date("conversation_start")).alias("daily_rows"),
+        ),
+        silver.orphan_llm_traces(clean).agg(F.count(F.lit(1)).alias("traces_without_root")),
     ]
-    if include_gold:
-        hourly = gold.hourly_rollup(conversations)
-        parts += [count("hourly_rows", hourly), count("daily_rows", gold.daily_rollup(hourly))]
-    stacked = reduce(DataFrame.unionByName, parts)
-    return stacked.groupBy().pivot("stage", STAGES).agg(F.first("n")).select(
-        *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in STAGES]
-    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.agg(*[F.max(s).cast("long").alias(s) for s in STAGES])

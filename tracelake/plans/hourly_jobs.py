@@ -16,7 +16,7 @@ by conversation *start* hour, and ``processed_at`` stamps the *run* time.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,11 @@ from tracelake.sources.table_store import (
     DAILY,
     HOURLY,
     SILVER,
+    distinct_dates,
     ensure_table,
+    on_dates,
     read_managed,
+    replace_rows,
     upsert,
 )
 
@@ -46,15 +49,9 @@ class RunCounts:
     stages: dict[str, int] = field(default_factory=dict)
 
 
-def conversations_for_traces(
-    bronze: DataFrame, traces: DataFrame, start: datetime, end: datetime, now: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Conversations of ``traces`` rebuilt from their spans arriving in [start, end).
-
-    Returns (the span rows read, the conversations).
-    """
-    rows = bronze.where(range_predicate(start, end)).join(traces, "trace_id", "left_semi")
-    return rows, silver.reconstruct_conversations(rows, now)
+def spans_of_traces(bronze: DataFrame, traces: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The spans of ``traces`` that arrived in [start, end)."""
+    return bronze.where(range_predicate(start, end)).join(traces, "trace_id", "left_semi")
 
 
 def bronze_to_silver_hour(
@@ -74,11 +71,10 @@ def bronze_to_silver_hour(
     bronze = read_bronze(spark, bronze_path)
     traces = bronze.where(hour_predicate(hour)).select("trace_id").distinct()
     ctx = timedelta(hours=context_hours)
-    rows, conversations = conversations_for_traces(
-        bronze, traces, hour - ctx, hour + timedelta(hours=1) + ctx, now
-    )
-    stages = audit.stage_counts(rows, include_gold=False).first().asDict()
-    written = upsert(spark, silver_path, conversations, SILVER)
+    rows = spans_of_traces(bronze, traces, hour - ctx, hour + timedelta(hours=1) + ctx)
+    clean = audit.spans_for_silver(rows)
+    stages = audit.stage_counts(rows, clean, include_gold=False).first().asDict()
+    written = upsert(spark, silver_path, silver.conversations_from_clean(clean, now), SILVER)
     return RunCounts(rows_loaded=stages["rows_loaded"], conversations=written, stages=stages)
 
 
@@ -91,24 +87,77 @@ def refresh_gold(
     silver_rows: DataFrame,
     hourly_path: str,
     daily_path: str,
+    days: list[date],
     now: Column | None = None,
 ) -> RunCounts:
     """Upsert hourly rows for every start hour in ``silver_rows`` (all of
-    Silver's rows of those hours), then rebuild the daily rows of every day
-    those hours touch from the whole day of hourly rows."""
+    Silver's rows of those hours), then rebuild the daily rows of ``days``,
+    the UTC days of those hours, from the whole day of hourly rows."""
     hourly = gold.with_gold_stamps(gold.hourly_rollup(silver_rows), now)
     n_hourly = upsert(spark, hourly_path, hourly, HOURLY)
     if n_hourly == 0:
         return RunCounts(0, 0)
-    days = (
-        read_managed(spark, hourly_path, HOURLY)
-        .join(hourly.select("bucket_date").distinct(), "bucket_date", "left_semi")
-    )
-    daily = _stamp(gold.daily_rollup(days), now)
-    n_daily = upsert(spark, daily_path, daily, DAILY)
+    day_rows = read_managed(spark, hourly_path, HOURLY).where(on_dates("bucket_date", days))
+    n_daily = upsert(spark, daily_path, _stamp(gold.daily_rollup(day_rows), now), DAILY)
+    return RunCounts(0, 0, n_hourly, n_daily)
+
+
+def days_between(start: datetime, end: datetime) -> list[date]:
+    """The calendar days that [start, end) touches."""
+    first, last = start.date(), (end - timedelta(microseconds=1)).date()
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
+def rebuild_gold(
+    spark: SparkSession,
+    silver_table: DataFrame,
+    hourly_path: str,
+    daily_path: str,
+    days: list[date],
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: Column | None = None,
+) -> RunCounts:
+    """Replace the Gold rows of ``days`` by what Silver holds now.
+
+    ``start`` and ``end`` narrow the start hours to [start, end).  Groups whose
+    conversations moved to another agent, customer or hour disappear, which an
+    upsert would leave behind.  The daily rows of all ``days`` are then
+    replaced from the hourly rows.
+    """
+    for path, spec in ((hourly_path, HOURLY), (daily_path, DAILY)):
+        ensure_table(spark, path, spec)
+
+    def processed(day: str, time: str) -> Column:
+        chosen = on_dates(day, days)
+        if start is not None:
+            chosen &= F.col(time) >= F.lit(start)
+        if end is not None:
+            chosen &= F.col(time) < F.lit(end)
+        return chosen
+
+    conversations = silver_table.where(processed("conversation_date", "conversation_start"))
+    hourly = gold.with_gold_stamps(gold.hourly_rollup(conversations), now)
+    n_hourly = replace_rows(spark, hourly_path, processed("bucket_date", "hour_bucket"), hourly, HOURLY)
+    day_rows = read_managed(spark, hourly_path, HOURLY).where(on_dates("bucket_date", days))
+    daily = _stamp(gold.daily_rollup(day_rows), now)
+    n_daily = replace_rows(spark, daily_path, on_dates("day_bucket", days), daily, DAILY)
     return RunCounts(0, 0, n_hourly, n_daily)
 
 
+def rebuild_gold_range(
+    spark: SparkSession,
+    silver_table: DataFrame,
+    hourly_path: str,
+    daily_path: str,
+    start: datetime,
+    end: datetime,
+    now: Column | None = None,
+) -> RunCounts:
+    """Replace the Gold rows of start hours [start, end), and of the UTC days they touch."""
+    return rebuild_gold(spark, silver_table, hourly_path, daily_path, days_between(start, end), start, end, now)
+
+
 def silver_to_gold_hour(
     spark: SparkSession,
     silver_table: DataFrame,
@@ -116,22 +165,22 @@ def silver_to_gold_hour(
     daily_path: str,
     hour: datetime,
     now: Column | None = None,
+    replace_range: bool = False,
 ) -> RunCounts:
     """Roll one UTC start hour of Silver into Gold; an empty hour writes nothing.
 
-    Both Gold tables are created (empty) if absent.
+    Both Gold tables are created (empty) if absent.  With ``replace_range`` the
+    hour and its day are replaced instead of upserted, so that groups without
+    conversations disappear, also when the whole hour is empty.
     """
+    if replace_range:
+        return rebuild_gold_range(
+            spark, silver_table, hourly_path, daily_path, hour, hour + timedelta(hours=1), now
+        )
     ensure_table(spark, hourly_path, HOURLY)
     ensure_table(spark, daily_path, DAILY)
     rows = gold.filter_start_hour(silver_table, hour)
-    if rows.isEmpty():
-        return RunCounts(0, 0)
-    hourly = gold.with_gold_stamps(gold.hourly_rollup(rows), now)
-    n_hourly = upsert(spark, hourly_path, hourly, HOURLY)
-    day_rows = gold.filter_day(read_managed(spark, hourly_path, HOURLY), hour.date())
-    daily = _stamp(gold.daily_rollup(day_rows), now)
-    n_daily = upsert(spark, daily_path, daily, DAILY)
-    return RunCounts(0, 0, n_hourly, n_daily)
+    return refresh_gold(spark, rows, hourly_path, daily_path, [hour.date()], now)
 
 
 def backfill_conversations(
@@ -173,11 +222,14 @@ def backfill(
     end: datetime,
     context_hours: int = 1,
     now: Column | None = None,
+    replace_range: bool = False,
 ) -> RunCounts:
     """Silver and Gold over arrival hours [start, end), as hour-by-hour runs would.
 
     Gold is refreshed for every start hour of the conversations written,
     which can precede the range, from all of Silver's rows of those hours.
+    With ``replace_range`` the whole UTC days of those hours and of the range
+    are replaced in Gold, so that groups without conversations disappear.
     """
     for path, spec in ((silver_path, SILVER), (hourly_path, HOURLY), (daily_path, DAILY)):
         ensure_table(spark, path, spec)
@@ -187,14 +239,17 @@ def backfill(
     n = upsert(spark, silver_path, written, SILVER)
     if n == 0:
         return RunCounts(0, 0)
-    hours = written.select(utc_hour("conversation_start").alias("_hour")).distinct()
-    dates = written.select("conversation_date").distinct()
-    silver_rows = (
-        read_managed(spark, silver_path, SILVER)
-        .join(dates, "conversation_date", "left_semi")
-        .join(hours, utc_hour("conversation_start") == F.col("_hour"), "left_semi")
-    )
-    counts = refresh_gold(spark, silver_rows, hourly_path, daily_path, now)
+    days = distinct_dates(written, "conversation_date")
+    silver_table = read_managed(spark, silver_path, SILVER)
+    if replace_range:
+        days = sorted({*days, *days_between(start, end)})
+        counts = rebuild_gold(spark, silver_table, hourly_path, daily_path, days, now=now)
+    else:
+        hours = written.select(utc_hour("conversation_start").alias("_hour")).distinct()
+        silver_rows = silver_table.where(on_dates("conversation_date", days)).join(
+            hours, utc_hour("conversation_start") == F.col("_hour"), "left_semi"
+        )
+        counts = refresh_gold(spark, silver_rows, hourly_path, daily_path, days, now)
     return RunCounts(0, n, counts.hourly_rows, counts.daily_rows)
 
 
@@ -202,7 +257,7 @@ def hours_to_refresh(bronze: DataFrame, start: datetime, end: datetime, context_
     """Start hours whose Gold rows a backfill of arrival hours [start, end) must refresh."""
     ctx = timedelta(hours=context_hours)
     traces = bronze.where(range_predicate(start, end)).select("trace_id").distinct()
-    _, conversations = conversations_for_traces(bronze, traces, start - ctx, end + ctx)
+    conversations = silver.reconstruct_conversations(spans_of_traces(bronze, traces, start - ctx, end + ctx))
     return (
         conversations.groupBy(utc_hour("conversation_start").alias("start_hour"))
         .agg(F.count(F.lit(1)).alias("conversations"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tracelake.operators.ingest import classify_requests, spread_for_parsing
@@ -50,31 +50,27 @@ def write_rejects(rejects: DataFrame, path: str, compression: str = "gzip") -> N
 def ingest_to_bronze(raw: DataFrame, bronze_path: str, rejects_path: str) -> IngestCounts:
     """Validate every body, append accepted spans to Bronze and the rest to rejects.
 
-    The classified rows feed two writes and one count, so they are persisted
-    once; the source files stay the lineage to recompute from if an executor
-    is lost.  Returns the counts and raises if landed plus rejected rows do
-    not equal the rows read.
+    The classified rows feed two writes, so they are persisted once, with the
+    body of rejects only; the source files stay the lineage to recompute from
+    if an executor is lost.  Returns the rows of the input, counted on their
+    own, and the rows that each write took; raises if these do not add up.
     """
-    classified = with_arrival_columns(classify_requests(spread_for_parsing(raw)), "arrival_ts").persist(
-        StorageLevel.MEMORY_AND_DISK
+    rejected = F.col("error_type").isNotNull()
+    classified = (
+        with_arrival_columns(classify_requests(spread_for_parsing(raw)), "arrival_ts")
+        .withColumn("body", F.when(rejected, F.col("body")))
+        .select(*BRONZE_COLUMNS, "body", "is_base64", "arrival_ts", "error_type")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    landed_rows, rejected_rows = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
     try:
-        write_bronze(classified.where(F.col("error_type").isNull()).select(*BRONZE_COLUMNS), bronze_path)
-        write_rejects(
-            classified.where(F.col("error_type").isNotNull()).select(
-                "body", "is_base64", "arrival_ts", *REJECT_PARTITIONS
-            ),
-            rejects_path,
-        )
-        row = classified.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(F.col("error_type").isNull()).alias("landed"),
-            F.count_if(F.col("error_type").isNotNull()).alias("rejected"),
-        ).first()
+        write_bronze(classified.where(~rejected).select(*BRONZE_COLUMNS), bronze_path, observation=landed_rows)
+        rejects = classified.where(rejected).select("body", "is_base64", "arrival_ts", *REJECT_PARTITIONS)
+        write_rejects(rejects.observe(rejected_rows, rows), rejects_path)
     finally:
         classified.unpersist()
-    counts = IngestCounts(row["read"], row["landed"], row["rejected"])
+    counts = IngestCounts(raw.count(), landed_rows.get["rows"], rejected_rows.get["rows"])
     if not counts.balanced:
         raise RuntimeError(f"ingest lost rows: {counts}")
     return counts
-

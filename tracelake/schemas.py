@@ -200,6 +200,14 @@ QUALITY_SCORES_SCHEMA = StructType(
     ]
 )
 
+MODEL_REQUESTS_SCHEMA = StructType(
+    [
+        StructField("span_id", StringType()),
+        StructField("model", StringType()),
+        StructField("requested_at", TimestampType()),
+    ]
+)
+
 # Table name -> declared schema, for the readers in ``tracelake.sources``.
 TABLE_SCHEMAS = {
     "bronze_spans": BRONZE_SCHEMA,
@@ -209,4 +217,5 @@ TABLE_SCHEMAS = {
     "prompt_requests": PROMPT_REQUESTS_SCHEMA,
     "silver_snapshot": SILVER_SCHEMA,
     "quality_scores": QUALITY_SCORES_SCHEMA,
+    "model_requests": MODEL_REQUESTS_SCHEMA,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.functions.times import arrival_hour
@@ -100,16 +100,21 @@ def with_arrival_columns(df: DataFrame, ts_col: str) -> DataFrame:
     )
 
 
-def write_bronze(spans: DataFrame, path: str, compression: str = "gzip") -> None:
+def write_bronze(
+    spans: DataFrame, path: str, compression: str = "gzip", observation: Observation | None = None
+) -> None:
     """Append spans to Bronze, partitioned by arrival year, month, day, hour.
 
     Rows are rebalanced by arrival hour first, so each hour gets few files;
     adaptive execution splits a busy hour across several tasks rather than
-    giving it to one.
+    giving it to one.  ``observation`` receives the number of ``rows`` written.
+    It counts after the shuffle, where a repeated task is not counted twice.
     """
+    rows = spans.hint("rebalance", *ARRIVAL_COLUMNS)
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        spans.hint("rebalance", *ARRIVAL_COLUMNS)
-        .write.mode("append")
+        rows.write.mode("append")
         .option("compression", compression)
         .partitionBy(*ARRIVAL_COLUMNS)
         .parquet(path)

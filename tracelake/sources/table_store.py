@@ -1,35 +1,34 @@
 """Keyed Parquet tables with upserts: Silver and the Gold tables.
 
-Plain Parquet has no row-level MERGE, so an upsert rewrites only the
-partitions it touches:
-
-1. the source is checkpointed to shared storage, which fixes its run time
-   and cuts its lineage;
-2. target rows whose keys the source carries are located with a semi join,
-   together with the folders that hold them;
-3. the touched partitions (those of the old copies and of the source rows)
-   are rebuilt as "target rows not replaced" plus the source, checkpointed,
-   and written back with dynamic partition overwrite;
-4. a partition that held only replaced rows (a key moved to another agent
-   or date) gets no output in step 3, so it is overwritten with an empty
-   file set; otherwise its stale copy would stay visible.
-
-Only partitions that change are rewritten; the rest of the table is not
-read beyond the key lookup.  One writer per table is assumed: the rewrite is
-not atomic across partitions.
+Plain Parquet has no row-level MERGE, so a change rewrites only the partitions
+it touches, all in one write with dynamic partition overwrite:
+
+1. the source is checkpointed to shared storage, which fixes its run time and
+   cuts its lineage;
+2. the touched partitions are those of the source rows and of the target rows
+   they replace.  Where the keys fix the partition these are the same; only
+   Silver, whose conversations can move, is searched for old copies by key;
+3. the target is read with the touched dates as literal filters, so that other
+   days are never opened;
+4. the touched partitions are rebuilt and written back.  A partition that is
+   left without rows gets a placeholder, a row without ``processed_at``, since
+   an overwrite without rows would leave the old files.  ``read_managed`` skips
+   placeholders, and the next rewrite of the partition drops them.
+
+One writer per table is assumed: the rewrite is not atomic across partitions.
 """
 
 from __future__ import annotations
 
-import urllib.parse
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 from pyspark.errors import AnalysisException
 
-from tracelake.operators.merge import merge_rows, null_safe_match
+from tracelake.operators.merge import null_safe_match, unmatched_rows
 from tracelake.schemas import (
     DAILY_KEYS,
     DAILY_PARTITIONS,
@@ -52,17 +51,20 @@ class TableSpec:
     # String partition columns that are never NULL in the table.  Parquet
     # folders cannot tell empty text from NULL, so NULL read back means ''.
     non_null_text_partitions: list[str] = field(default_factory=list)
+    # Whether rows with equal keys always share a partition.
+    keys_fix_partition: bool = True
 
     @property
-    def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+    def date_partition(self) -> str | None:
+        """The partition column that holds a calendar date, if any."""
+        return next((c for c in self.partitions if self.schema[c].dataType == DateType()), None)
 
     @property
-    def data_schema(self) -> StructType:
-        return StructType([f for f in self.schema.fields if f.name not in self.partitions])
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
 
 
-SILVER = TableSpec("silver_conversations", SILVER_SCHEMA, SILVER_KEYS, SILVER_PARTITIONS, ["agent_name"])
+SILVER = TableSpec("silver_conversations", SILVER_SCHEMA, SILVER_KEYS, SILVER_PARTITIONS, ["agent_name"], keys_fix_partition=False)
 HOURLY = TableSpec("gold_agent_hourly", HOURLY_SCHEMA, HOURLY_KEYS, HOURLY_PARTITIONS, ["agent_name"])
 DAILY = TableSpec("gold_daily_summary", DAILY_SCHEMA, DAILY_KEYS, DAILY_PARTITIONS, ["agent_name"])
 
@@ -84,7 +86,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_managed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Current rows of a keyed table, columns in declared order."""
-    df = spark.read.schema(spec.schema).parquet(path)
+    df = spark.read.schema(spec.schema).parquet(path).where("processed_at IS NOT NULL")
     for c in spec.non_null_text_partitions:
         df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
     return df.select(*spec.columns)
@@ -124,6 +126,25 @@ def write_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     ).parquet(path)
 
 
+def on_dates(column: str, dates: list[date | None]) -> Column:
+    """Rows of the given dates, as literals that prune date partitions."""
+    found = F.col(column).isin([d for d in dates if d is not None])
+    return found | F.col(column).isNull() if None in dates else found
+
+
+def distinct_dates(df: DataFrame, column: str) -> list[date | None]:
+    """The dates in a column; their number is bounded by the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _rewrite(path: str, spec: TableSpec, touched: DataFrame, kept: DataFrame, source: DataFrame) -> None:
+    """Write ``kept`` and ``source`` rows back as all there is in the ``touched`` partitions."""
+    rebuilt = kept.unionByName(source.select(*spec.columns)).checkpoint(eager=True)
+    filled = rebuilt.select(*spec.partitions).distinct()
+    vacated = touched.join(filled, null_safe_match(touched, filled, spec.partitions), "left_anti")
+    _write(rebuilt.unionByName(vacated, allowMissingColumns=True), path, spec, "overwrite")
+
+
 def upsert(spark: SparkSession, path: str, source: DataFrame, spec: TableSpec) -> int:
     """Merge ``source`` into the table on its keys; returns source rows.
 
@@ -136,36 +157,38 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, spec: TableSpec) -
     if n == 0:
         return 0
     try:
-        current = read_managed(spark, path, spec)
+        target = read_managed(spark, path, spec)
     except AnalysisException:
         _write(src, path, spec, "append")
         return n
-    target = current.withColumn(
-        "_folder", F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-    )
-    src_keys = src.select(*spec.keys)
-    replaced = target.join(src_keys, null_safe_match(target, src_keys, spec.keys), "left_semi")
-    old_parts = replaced.select(*spec.partitions, "_folder").distinct()
-    touched = old_parts.select(*spec.partitions).unionByName(src.select(*spec.partitions)).distinct()
-    in_touched = target.join(
-        touched, null_safe_match(target, touched, spec.partitions), "left_semi"
-    ).drop("_folder")
-    rebuilt = merge_rows(in_touched, src, spec.keys).checkpoint(eager=True)
-    rebuilt_parts = rebuilt.select(*spec.partitions).distinct()
-    emptied = [
-        r["_folder"]
-        for r in old_parts.join(
-            rebuilt_parts, null_safe_match(old_parts, rebuilt_parts, spec.partitions), "left_anti"
-        )
-        .select("_folder")
-        .distinct()
-        .collect()
-    ]
-    _write(rebuilt, path, spec, "overwrite")
-    for folder in emptied:
-        # The folder came from the table's own file listing; Spark names it
-        # URL-encoded, the file system by its decoded text.
-        spark.createDataFrame([], spec.data_schema).write.mode("overwrite").parquet(
-            urllib.parse.unquote(folder)
-        )
+    touched = src.select(*spec.partitions)
+    if not spec.keys_fix_partition:
+        keys = src.select(*spec.keys)
+        old = target.join(keys, null_safe_match(target, keys, spec.keys), "left_semi")
+        touched = touched.unionByName(old.select(*spec.partitions))
+    touched = touched.distinct().checkpoint(eager=True)
+    in_touched = partitions_of(target, touched, spec)
+    _rewrite(path, spec, touched, unmatched_rows(in_touched, src, spec.keys), src)
     return n
+
+
+def replace_rows(spark: SparkSession, path: str, outdated: Column, source: DataFrame, spec: TableSpec) -> int:
+    """Put ``source`` in the place of the table's ``outdated`` rows; returns source rows.
+
+    Unlike an upsert this removes rows that ``source`` does not have.  All
+    source rows must meet the ``outdated`` condition themselves.
+    """
+    src = source.select(*spec.columns).checkpoint(eager=True)
+    target = read_managed(spark, path, spec)
+    old = target.where(outdated).select(*spec.partitions)
+    touched = old.unionByName(src.select(*spec.partitions)).distinct().checkpoint(eager=True)
+    kept = partitions_of(target, touched, spec).where(~F.coalesce(outdated, F.lit(False)))
+    _rewrite(path, spec, touched, kept, src)
+    return src.count()
+
+
+def partitions_of(target: DataFrame, touched: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``target`` in the ``touched`` partitions; other dates are not read."""
+    if spec.date_partition:
+        target = target.where(on_dates(spec.date_partition, distinct_dates(touched, spec.date_partition)))
+    return target.join(touched, null_safe_match(target, touched, spec.partitions), "left_semi")

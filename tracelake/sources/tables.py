@@ -21,8 +21,3 @@ def read_table(
     """Read a named table under ``tables_dir`` with its declared schema."""
     schema = schema or TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read any Parquet table (a file or a partitioned folder) with a schema."""
-    return spark.read.schema(schema).parquet(path)
