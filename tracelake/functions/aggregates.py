@@ -33,6 +33,16 @@ def nearest_rank(c: str | Column, p: float) -> Column:
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {_sql_name(c)})")
 
 
+def latency_percentiles(c: str) -> list[Column]:
+    """Nearest-rank p50, p95 and p99 of a column of milliseconds.
+
+    All three index one ``percentile_disc`` over the same list of ranks, which
+    Spark computes once, with one map of values per group.
+    """
+    ranks = F.expr(f"percentile_disc(array(0.5, 0.95, 0.99)) WITHIN GROUP (ORDER BY {_sql_name(c)})")
+    return [ranks[i].cast("long").alias(f"latency_{p}_ms") for i, p in enumerate(("p50", "p95", "p99"))]
+
+
 def _sql_name(c: str | Column) -> str:
     if not isinstance(c, str):
         raise TypeError("nearest_rank takes a column name")

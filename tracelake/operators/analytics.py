@@ -135,9 +135,10 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
 
 def redelivery_report(bronze: DataFrame) -> DataFrame:
     """Per agent: rows, NULL-id rows, distinct events, redelivered copies and
-    exact retries.  Whole rows are grouped first (a map-side combined
-    aggregate), then rolled up per agent."""
-    copies = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies"))
+    exact retries.  Equal rows are grouped first, by a SHA-256 of the row so
+    that payloads are not shuffled, then rolled up per agent."""
+    row = F.sha2(F.to_json(F.struct(*bronze.columns)), 256).alias("row")
+    copies = bronze.groupBy("agent_name", "event_id", row).agg(F.count(F.lit(1)).alias("copies"))
     report = copies.groupBy("agent_name").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.when(F.col("event_id").isNull(), F.col("copies")).otherwise(0)).alias("null_event_rows"),

@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.aggregates import long_sum, money_sum, nearest_rank
+from tracelake.functions.aggregates import latency_percentiles, long_sum, money_sum, nearest_rank
 from tracelake.functions.times import utc_date, utc_hour
 from tracelake.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
 
@@ -63,9 +63,7 @@ def hourly_measures() -> list[Column]:
         long_sum("output_tokens").alias("output_tokens"),
         money_sum("total_cost_usd").alias("total_cost_usd"),
         F.count_distinct("user_id_hashed").alias("unique_users"),
-        nearest_rank("conversation_duration_ms", 0.5).cast("long").alias("latency_p50_ms"),
-        nearest_rank("conversation_duration_ms", 0.95).cast("long").alias("latency_p95_ms"),
-        nearest_rank("conversation_duration_ms", 0.99).cast("long").alias("latency_p99_ms"),
+        *latency_percentiles("conversation_duration_ms"),
         F.avg("llm_call_count").alias("avg_llm_calls_per_conversation"),
     ]
 
@@ -122,9 +120,7 @@ def daily_true_metrics(silver: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("conversations"),
             F.count_distinct("user_id_hashed").alias("unique_users"),
-            nearest_rank("conversation_duration_ms", 0.5).cast("long").alias("latency_p50_ms"),
-            nearest_rank("conversation_duration_ms", 0.95).cast("long").alias("latency_p95_ms"),
-            nearest_rank("conversation_duration_ms", 0.99).cast("long").alias("latency_p99_ms"),
+            *latency_percentiles("conversation_duration_ms"),
         )
     )
 

@@ -24,15 +24,18 @@ def write_span_log(spans: DataFrame, path: str) -> None:
     """Append spans as JSON lines under UTC hour folders of ``ingested_at``.
 
     Rows whose ``ingested_at`` is NULL or does not parse are not written.
+    Rows are rebalanced by hour, so each hour gets few files.
     """
     ts = parse_iso("ingested_at")
     dated = spans.where(ts.isNotNull()).select(
         *SPAN_COLUMNS, *[F.date_format(ts, fmt).alias(name) for name, fmt in LOG_FOLDERS]
     )
+    folders = [name for name, _ in LOG_FOLDERS]
     (
-        dated.write.mode("append")
+        dated.hint("rebalance", *folders)
+        .write.mode("append")
         .option("ignoreNullFields", False)
-        .partitionBy(*[name for name, _ in LOG_FOLDERS])
+        .partitionBy(*folders)
         .json(path)
     )
 
