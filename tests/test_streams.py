@@ -2,7 +2,10 @@
 
 import datetime as dt
 import time
+from dataclasses import replace
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tracelake.plans.ingest_job import split_for_bronze
 from tracelake.schemas import BRONZE_SCHEMA, RAW_REQUEST_SCHEMA
 from tracelake.sources.bronze import read_bronze
 from tracelake.sources.scratch import new_work_dir
-from tracelake.sources.table_store import read_managed
+from tracelake.sources.table_store import read_managed, upsert
 from tracelake.streaming import bronze_streams, ingest_stream
 from tracelake.streaming.control import await_rows, stop_all
 
@@ -72,6 +75,28 @@ def test_stream_dedup_takes_a_later_copy_from_a_later_batch(spark):
     assert got.where("event_id = 'e'").first().llm_usage.output_tokens == 3
 
 
+def test_stream_counts_are_replaced_by_later_batches(spark):
+    start = dt.datetime(2026, 5, 17, 10)
+    work = new_work_dir(spark, "test-agent-counts")
+    for agents in (["a", "b", None], ["a", None]):
+        rows = [span_row(f"e{n}", "t", a, "llm_call", "x", start, 10, "ok", None, USER_A) for n, a in enumerate(agents)]
+        bronze_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/files")
+        bronze_streams.stream_events_by_agent(
+            spark, f"{work}/files", f"{work}/counts", f"{work}/ckpt", trigger=None
+        ).awaitTermination()
+    got = read_managed(spark, f"{work}/counts", bronze_streams.AGENT_COUNTS_TABLE).collect()
+    assert {(r.agent_name, r.events) for r in got} == {("a", 2), ("b", 1), (None, 2)} and len(got) == 3
+
+
+def test_upsert_creates_only_an_absent_table(spark):
+    path = f"{new_work_dir(spark, 'test-absent')}/counts"
+    row = spark.createDataFrame([("a", dt.date(2026, 5, 17), 1)], bronze_streams.AGENT_COUNTS_TABLE.schema)
+    upsert(spark, path, row, bronze_streams.AGENT_COUNTS_TABLE)
+    with pytest.raises(AnalysisException):
+        upsert(spark, path, row, replace(bronze_streams.AGENT_COUNTS_TABLE, always_set="unknown"))
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_registered_streams_equal_their_batch_forms(spark):
     from tracelake.runs import ingest, streams, warehouse
 

@@ -11,9 +11,10 @@ it touches, all in one write with dynamic partition overwrite:
 3. the target is read with the touched dates as literal filters, so that other
    days are never opened;
 4. the touched partitions are rebuilt and written back.  A partition that is
-   left without rows gets a placeholder, a row without ``processed_at``, since
-   an overwrite without rows would leave the old files.  ``read_managed`` skips
-   placeholders, and the next rewrite of the partition drops them.
+   left without rows gets a placeholder, a row without the table's
+   ``always_set`` column, since an overwrite without rows would leave the old
+   files.  ``read_managed`` skips placeholders, and the next rewrite of the
+   partition drops them.
 
 One writer per table is assumed: the rewrite is not atomic across partitions.
 """
@@ -53,6 +54,8 @@ class TableSpec:
     non_null_text_partitions: list[str] = field(default_factory=list)
     # Whether rows with equal keys always share a partition.
     keys_fix_partition: bool = True
+    # A column outside the partitions that every real row has; placeholders lack it.
+    always_set: str = "processed_at"
 
     @property
     def date_partition(self) -> str | None:
@@ -86,7 +89,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_managed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Current rows of a keyed table, columns in declared order."""
-    df = spark.read.schema(spec.schema).parquet(path).where("processed_at IS NOT NULL")
+    df = spark.read.schema(spec.schema).parquet(path).where(F.col(spec.always_set).isNotNull())
     for c in spec.non_null_text_partitions:
         df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
     return df.select(*spec.columns)
@@ -158,7 +161,9 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, spec: TableSpec) -
         return 0
     try:
         target = read_managed(spark, path, spec)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         _write(src, path, spec, "append")
         return n
     touched = src.select(*spec.partitions)

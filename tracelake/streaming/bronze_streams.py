@@ -23,7 +23,9 @@ from tracelake.sources.bronze import range_predicate, read_bronze
 from tracelake.sources.table_store import SILVER, TableSpec, ensure_table, read_managed, upsert
 from tracelake.streaming.control import DEFAULT_TRIGGER, read_file_stream, trigger_options
 
-DEDUP_TABLE = TableSpec("bronze_deduplicated", BRONZE_SCHEMA, ["event_id"], ["year", "month", "day"])
+DEDUP_TABLE = TableSpec(
+    "bronze_deduplicated", BRONZE_SCHEMA, ["event_id"], ["year", "month", "day"], always_set="event_id"
+)
 AGENT_COUNTS_TABLE = TableSpec(
     "events_by_agent_day",
     StructType(
@@ -35,6 +37,7 @@ AGENT_COUNTS_TABLE = TableSpec(
     ),
     ["agent_name", "arrival_date"],
     ["arrival_date"],
+    always_set="events",
 )
 
 
