@@ -16,7 +16,7 @@ from tracelake.plans.ingest_job import split_for_bronze
 from tracelake.schemas import BRONZE_SCHEMA, RAW_REQUEST_SCHEMA
 from tracelake.sources.bronze import read_bronze
 from tracelake.sources.scratch import new_work_dir
-from tracelake.sources.table_store import read_managed, upsert
+from tracelake.sources.table_store import SILVER, read_managed, upsert
 from tracelake.streaming import bronze_streams, ingest_stream
 from tracelake.streaming.control import await_rows, stop_all
 
@@ -88,6 +88,31 @@ def test_stream_counts_are_replaced_by_later_batches(spark):
     assert {(r.agent_name, r.events) for r in got} == {("a", 2), ("b", 1), (None, 2)} and len(got) == 3
 
 
+def test_stream_silver_keeps_the_last_hour_with_a_conversation(spark):
+    start = dt.datetime(2026, 5, 17, 9)
+
+    def span(event, trace, kind, hours):
+        usage = (1, 1, 0.1, "m") if kind == "llm_call" else None
+        return span_row(event, trace, "agent", kind, event, start, 10, "ok", usage, USER_A,
+                        ingested=start + dt.timedelta(hours=hours))
+
+    batches = [
+        # "far" gets its root together with a straggler five hours later.
+        [span("root", "far", "conversation", 0), span("late", "far", "llm_call", 5),
+         span("root2", "near", "conversation", 0), span("one", "near", "llm_call", 1)],
+        # The hour of "two" sees no root, but the hour before it sees both.
+        [span("two", "near", "llm_call", 2)],
+    ]
+    work = new_work_dir(spark, "test-silver-stream")
+    for rows in batches:
+        bronze_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/files")
+        bronze_streams.stream_silver_refresh(
+            spark, f"{work}/files", f"{work}/files", f"{work}/silver", f"{work}/ckpt", trigger=None
+        ).awaitTermination()
+    got = read_managed(spark, f"{work}/silver", SILVER).collect()
+    assert sorted((r.trace_id, r.llm_call_count) for r in got) == [("far", None), ("near", 2)]
+
+
 def test_upsert_creates_only_an_absent_table(spark):
     path = f"{new_work_dir(spark, 'test-absent')}/counts"
     row = spark.createDataFrame([("a", dt.date(2026, 5, 17), 1)], bronze_streams.AGENT_COUNTS_TABLE.schema)

@@ -183,25 +183,22 @@ def silver_to_gold_hour(
     return refresh_gold(spark, rows, hourly_path, daily_path, [hour.date()], now)
 
 
-def backfill_conversations(
-    bronze: DataFrame, start: datetime, end: datetime, context_hours: int = 1, now: Column | None = None
+def arrival_hour_number() -> Column:
+    """Bronze's arrival hour as whole hours since 1970."""
+    return (F.unix_seconds(arrival_hour()) / 3600).cast("bigint")
+
+
+def conversations_of_last_run(
+    bronze: DataFrame, runs: DataFrame, context_hours: int = 1, now: Column | None = None
 ) -> DataFrame:
-    """The conversations hour-by-hour runs over [start, end) would leave in Silver.
+    """Per trace, the conversation of its last run that yields one.
 
-    Every span goes to each run hour that would read it: within
-    ``context_hours`` of its arrival and with its trace seen in that hour.  The
-    run hour is put before the event and trace ids, so spans are deduplicated
-    and conversations built per run; of each trace's conversations the last
-    run's stays.
+    ``runs`` has distinct (trace_id, _run), the hours for which a trace is
+    built; each run reads the trace's spans within ``context_hours``.  The run
+    hour is put before the event and trace ids, so spans are deduplicated and
+    conversations built per run.
     """
-    ctx = timedelta(hours=context_hours)
-    hour = (F.unix_seconds(arrival_hour()) / 3600).cast("bigint")
-    runs = bronze.where(range_predicate(start, end)).select("trace_id", hour.alias("_run")).distinct()
-    rows = (
-        bronze.where(range_predicate(start - ctx, end + ctx))
-        .join(runs, "trace_id")
-        .where(F.abs(hour - F.col("_run")) <= context_hours)
-    )
+    rows = bronze.join(runs, "trace_id").where(F.abs(arrival_hour_number() - F.col("_run")) <= context_hours)
     run = F.concat(F.col("_run").cast("string"), F.lit("/"))
     per_run = rows.withColumns({c: F.concat(run, c) for c in ("event_id", "trace_id")}).drop("_run")
     built = silver.reconstruct_conversations(per_run, now)
@@ -212,6 +209,16 @@ def backfill_conversations(
     return last.select("trace_id", "last.*").select(*built.columns)
 
 
+def backfill_conversations(
+    bronze: DataFrame, start: datetime, end: datetime, context_hours: int = 1, now: Column | None = None
+) -> DataFrame:
+    """The conversations hour-by-hour runs over [start, end) would leave in Silver."""
+    ctx = timedelta(hours=context_hours)
+    seen = bronze.where(range_predicate(start, end))
+    runs = seen.select("trace_id", arrival_hour_number().alias("_run")).distinct()
+    return conversations_of_last_run(bronze.where(range_predicate(start - ctx, end + ctx)), runs, context_hours, now)
+
+
 def backfill(
     spark: SparkSession,
     bronze_path: str,

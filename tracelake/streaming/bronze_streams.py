@@ -9,17 +9,16 @@ gives exactly-once results across restarts.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from tracelake.functions.times import arrival_date, arrival_hour, parse_iso
+from tracelake.functions.times import arrival_date
 from tracelake.operators import silver
+from tracelake.plans.hourly_jobs import arrival_hour_number, conversations_of_last_run
 from tracelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from tracelake.sources.bronze import range_predicate, read_bronze
+from tracelake.sources.bronze import read_bronze
 from tracelake.sources.table_store import SILVER, TableSpec, ensure_table, read_managed, upsert
 from tracelake.streaming.control import DEFAULT_TRIGGER, read_file_stream, trigger_options
 
@@ -111,28 +110,22 @@ def stream_events_by_agent(
 def refresh_conversations(
     bronze: DataFrame, batch: DataFrame, context_hours: int = 1, now: Column | None = None
 ) -> DataFrame:
-    """Conversations of the traces in ``batch``, each rebuilt from its spans in
-    ``context_hours`` around the latest arrival hour the batch holds for it.
+    """Conversations of the traces in ``batch``, each from its spans in
+    ``context_hours`` around its latest arrival hour that yields one.
 
-    The Bronze read is pruned to the hours the batch spans, widened by the
-    context.
+    All arrival hours of a trace count, not only those of the batch: a late
+    span can complete the conversation of an hour before it.  They are found by
+    trace id alone; whole spans are then read from those hours only.
     """
-    latest = batch.groupBy("trace_id").agg(F.max(arrival_hour()).alias("_last"))
-    bounds = latest.agg(F.min("_last").alias("lo"), F.max("_last").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return silver.reconstruct_conversations(bronze.limit(0), now)
-    ctx = timedelta(hours=context_hours)
-    secs = context_hours * 3600
-    rows = (
-        bronze.where(range_predicate(bounds["lo"] - ctx, bounds["hi"] + timedelta(hours=1) + ctx))
-        .join(latest, "trace_id")
-        .where(
-            (F.unix_seconds(arrival_hour()) >= F.unix_seconds("_last") - secs)
-            & (F.unix_seconds(arrival_hour()) <= F.unix_seconds("_last") + secs)
-        )
-        .drop("_last")
+    traces = batch.select("trace_id").distinct()
+    runs = (
+        bronze.join(traces, "trace_id", "left_semi")
+        .select("trace_id", arrival_hour_number().alias("_run"))
+        .distinct()
+        .checkpoint(eager=True)
     )
-    return silver.reconstruct_conversations(rows, now)
+    hours = [r["_run"] for r in runs.select("_run").distinct().collect()]
+    return conversations_of_last_run(bronze.where(arrival_hour_number().isin(hours)), runs, context_hours, now)
 
 
 def stream_silver_refresh(
@@ -155,10 +148,7 @@ def stream_silver_refresh(
     spans = read_file_stream(spark, source_dir, BRONZE_SCHEMA, file_glob, max_files_per_trigger)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("trace_id", *[c for c in ("year", "month", "day", "hour")]).where(
-            F.col("trace_id").isNotNull()
-        )
-        conversations = refresh_conversations(read_bronze(spark, bronze_path), touched, context_hours)
+        conversations = refresh_conversations(read_bronze(spark, bronze_path), batch, context_hours)
         upsert(spark, silver_path, conversations, SILVER)
 
     return (
