@@ -75,6 +75,23 @@ def test_stream_dedup_takes_a_later_copy_from_a_later_batch(spark):
     assert got.where("event_id = 'e'").first().llm_usage.output_tokens == 3
 
 
+def test_stream_dedup_replaces_a_copy_of_another_day(spark):
+    start = dt.datetime(2026, 5, 17, 23)
+    copies = [
+        span_row("e", "t", "agent", "llm_call", "x", start, 10, "ok", (1, tokens, 0.1, "m"), USER_A,
+                 ingested=start + dt.timedelta(hours=hours))
+        for tokens, hours in ((2, 0), (3, 2))
+    ]
+    work = new_work_dir(spark, "test-dedup-days")
+    for copy in copies:
+        bronze_df(spark, [copy]).coalesce(1).write.mode("append").parquet(f"{work}/files")
+        bronze_streams.stream_dedup(
+            spark, f"{work}/files", f"{work}/dedup", f"{work}/ckpt", trigger=None
+        ).awaitTermination()
+    got = read_managed(spark, f"{work}/dedup", bronze_streams.DEDUP_TABLE).collect()
+    assert [(r.event_id, r.day, r.llm_usage.output_tokens) for r in got] == [("e", 18, 3)]
+
+
 def test_stream_counts_are_replaced_by_later_batches(spark):
     start = dt.datetime(2026, 5, 17, 10)
     work = new_work_dir(spark, "test-agent-counts")

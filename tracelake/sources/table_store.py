@@ -6,8 +6,9 @@ it touches, all in one write with dynamic partition overwrite:
 1. the source is checkpointed to shared storage, which fixes its run time and
    cuts its lineage;
 2. the touched partitions are those of the source rows and of the target rows
-   they replace.  Where the keys fix the partition these are the same; only
-   Silver, whose conversations can move, is searched for old copies by key;
+   they replace.  Where the keys fix the partition these are the same; other
+   tables, such as Silver, whose conversations can move, are searched for old
+   copies by key;
 3. the target is read with the touched dates as literal filters, so that other
    days are never opened;
 4. the touched partitions are rebuilt and written back.  A partition that is

@@ -22,8 +22,10 @@ from tracelake.sources.bronze import read_bronze
 from tracelake.sources.table_store import SILVER, TableSpec, ensure_table, read_managed, upsert
 from tracelake.streaming.control import DEFAULT_TRIGGER, read_file_stream, trigger_options
 
+# Copies of an event can arrive on different days.
 DEDUP_TABLE = TableSpec(
-    "bronze_deduplicated", BRONZE_SCHEMA, ["event_id"], ["year", "month", "day"], always_set="event_id"
+    "bronze_deduplicated", BRONZE_SCHEMA, ["event_id"], ["year", "month", "day"],
+    keys_fix_partition=False, always_set="event_id",
 )
 AGENT_COUNTS_TABLE = TableSpec(
     "events_by_agent_day",
