@@ -181,7 +181,7 @@ def test_license_phrases(spark, odd_documents):
 
 
 def test_notices_with_changed_words(spark):
-    words = licenses.NOTICES["bsd"].split()
+    words = licenses.NOTICES["bsd"][0].split()
     changed = " ".join(words[:12] + ["indeed"] + words[12:])
     rows = licenses.scan_licenses(
         spark.createDataFrame([(1, changed), (2, " ".join(words[:6])), (3, " ".join(sorted(words)))], "doc_id bigint, text string")
@@ -189,6 +189,16 @@ def test_notices_with_changed_words(spark):
     assert {r["doc_id"]: r["labels"] for r in rows} == {1: "bsd", 2: "", 3: ""}
 
 
+def test_customary_gpl_notice(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+        "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or any later version."
+    )
+    texts = [(n, notice.format(kind)) for n, kind in enumerate(["", "Lesser ", "Affero "])]
+    rows = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == {0: "gpl", 1: "", 2: ""}
+
+
 def plain_verdict(url):
     host = path = ""
     if url and "://" in url:

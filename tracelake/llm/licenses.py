@@ -28,16 +28,20 @@ PHRASES = {
 }
 # Customary notices, of which a span may miss or add some words.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-    "associated documentation files the software to deal in the software without restriction",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in "
-    "compliance with the license",
-    "gpl": "this work is licensed under the gnu general public license version 3",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided "
-    "that the following conditions are met",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
+            "associated documentation files the software to deal in the software without restriction"],
+    "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in "
+                 "compliance with the license"],
+    "gpl": ["this work is licensed under the gnu general public license version 3",
+            "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+            "public license as published by the free software foundation"],
+    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
+            "that the following conditions are met"],
+    "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "cc-by-sa": ["this work is licensed under a creative commons attribution sharealike 4 0 international license"],
 }
+# Trigrams that a span must have, by notice: the Lesser and the Affero GPL share all other words of this one.
+NEEDED = {NOTICES["gpl"][1]: "gnu general public"}
 
 
 def words_of(text: Column) -> Column:
@@ -51,16 +55,20 @@ def gram_at(words: Column, place: Column) -> Column:
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """One row per trigram of every template: gram, label, exact, template, size, q."""
-    rows = [(label, True, text) for label, text in PHRASES.items()] + [(k, False, text) for k, text in NOTICES.items()]
-    templates = spark.createDataFrame(rows, "label string, exact boolean, template string")
+    """One row per trigram of every template: gram, label, exact, template, needed, size, q."""
+    rows = [(label, True, text, None) for label, text in PHRASES.items()]
+    for label, texts in NOTICES.items():
+        for text in texts:
+            needed = text[: text.index(NEEDED[text])].count(" ") if text in NEEDED else None
+            rows.append((label, False, text, needed))
+    templates = spark.createDataFrame(rows, "label string, exact boolean, template string, needed int")
     templates = templates.withColumn("words", F.split("template", " "))
     places = templates.withColumn("size", F.size("words") - GRAM + 1).withColumn(
         "q", F.explode(F.sequence(F.lit(0), F.col("size") - 1))
     )
     return places.select(
         gram_at(F.col("words"), F.col("q")).alias("gram"),
-        F.slice("words", F.col("q") + 1, GRAM).alias("gram_words"), "label", "exact", "template", "size", "q",
+        F.slice("words", F.col("q") + 1, GRAM).alias("gram_words"), "label", "exact", "template", "needed", "size", "q",
     )
 
 
@@ -87,20 +95,23 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     )
     # Joined on the words too, which verifies the hash.
     votes = hits.join(F.broadcast(grams), ["gram", "gram_words"], "left")
-    diagonals = votes.groupBy("doc_id", "template", "label", "exact", "size", (F.col("p") - F.col("q")).alias("diagonal")).agg(
+    diagonals = votes.groupBy(
+        "doc_id", "template", "label", "exact", "needed", "size", (F.col("p") - F.col("q")).alias("diagonal")
+    ).agg(
         F.max("n_words").alias("n_words"), F.collect_set("q").alias("covered")
     )
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     new_span = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True))
     spans = diagonals.withColumn("span", F.sum(new_span.cast("int")).over(order)).groupBy(
-        "doc_id", "template", "label", "exact", "size", "span"
+        "doc_id", "template", "label", "exact", "needed", "size", "span"
     ).agg(
         F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"),
     )
-    share = F.col("covered") / F.col("size")
+    share = F.size("covered") / F.col("size")
     phrase = F.col("exact") & (share == 1)
-    notice = ~F.col("exact") & (share >= MIN_COVERAGE)
+    complete = F.col("needed").isNull() | F.array_contains("covered", F.col("needed"))
+    notice = ~F.col("exact") & (share >= MIN_COVERAGE) & complete
 
     def joined(column: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(column)), ",")
