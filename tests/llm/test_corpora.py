@@ -156,6 +156,13 @@ def test_words_encode_like_the_whole_text(text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+def test_passages_of_a_repeated_doc_id(spark):
+    long = " ".join(f"w{n}" for n in range(60))
+    texts = spark.createDataFrame([(2, long), (3, long), (3, "a b")], "doc_id bigint, text string").coalesce(1)
+    rows = substrings.remove_repeated_passages(texts).collect()
+    assert sorted(map(tuple, rows)) == [(2, 60, 0, long), (3, 2, 0, "a b")]
+
+
 def plain_licenses(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     places = [

@@ -127,9 +127,11 @@ def extended_windows(texts: pd.DataFrame, anchors: pd.DataFrame, parts: int) ->
     texts = texts[texts["doc_id"].isin(docs)]
     words = Words(texts["doc_id"], texts["text"])
     first_word = pd.Series(np.nonzero(words.places == 0)[0], index=words.docs[words.places == 0])
-    anchor_at = first_word.reindex(docs).to_numpy()
-    known = ~np.isnan(anchor_at)
-    anchor_at = anchor_at[known].astype(np.int64) + unpack(anchors["places"], "i4")[known]
+    start = first_word.reindex(docs).to_numpy()
+    known = ~np.isnan(start)
+    start, places = start[known].astype(np.int64), unpack(anchors["places"], "i4")[known]
+    # Anchors of another text with the same doc_id can lie beyond the end of this one.
+    anchor_at = (start + places)[places < words.left[start]]
     near = np.zeros(len(words.hashes) + 1, dtype=np.int64)  # +1 where a run of starts begins, -1 after it
     np.add.at(near, np.maximum(anchor_at - (PERIOD - 1), anchor_at - words.places[anchor_at]), 1)
     np.add.at(near, anchor_at + 1, -1)
