@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.functions.sizing import broadcast_if_small
 from tracelake.llm.tables import read_corpus
 from tracelake.sources.scratch import new_work_dir
 
@@ -128,7 +129,8 @@ def drop_common_lines(
         runs.add(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch), min_chars)
     # Rows that share a doc_id may share their common lines too: a line is common in every document.
     lines = documents.select("doc_id", F.explode(line_hashes(F.col("text"), min_chars)).alias("line"))
-    found = lines.join(runs.common(), "line", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
+    common = broadcast_if_small(runs.common())  # keeps a line of very many documents out of one task
+    found = lines.join(common, "line", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
     found = found.withColumnRenamed("doc_id", "_doc_id")
     joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
     return joined.select("doc_id", without_lines(F.col("text"), F.col("common"), min_chars).alias("_cut")).select(
