@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -128,17 +129,20 @@ def check_packing(rows, capacity):
     return len(used)
 
 
+def plain_pieces(text, tokenizer, capacity):
+    ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
+    parts = [(start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
+    return [(n, start, len(part), zlib.crc32(np.array(part, "<u4").tobytes())) for n, (start, part) in enumerate(parts)]
+
+
 def test_packing_documents(spark):
     rows = packing.packed_documents(spark, data_dir("sf0.01")).collect()
-    texts = dict(read_corpus(spark, data_dir("sf0.01"), "documents").select("doc_id", "text").collect())
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    lengths = {d: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for d, t in texts.items()}
-    got = defaultdict(int)
-    for r in rows:
-        got[r["doc_id"]] += r["length"]
-    assert got == lengths
+    texts = read_corpus(spark, data_dir("sf0.01"), "documents").select("doc_id", "text").collect()
+    want = {(d, *piece) for d, t in texts for piece in plain_pieces(t, tokenizer, packing.CAPACITY)}
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == want
     sequences = check_packing(rows, packing.CAPACITY)
-    assert sequences <= 1.01 * sum(lengths.values()) / packing.CAPACITY + 1
+    assert sequences <= 1.01 * sum(length for *_, length, _ in want) / packing.CAPACITY + 1
 
 
 def test_packing_odd_rows(odd_documents, no_documents):
@@ -149,7 +153,7 @@ def test_packing_odd_rows(odd_documents, no_documents):
     assert packing.pack_documents(no_documents, path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["It's <|endoftext|>x ΟΔΟΣ's", "e\u0301te\u0301 ÀÉ\u00a0b\x1cc\td\r\n9,99€ _x_", "日本語\u3000テキスト İI"])
+@pytest.mark.parametrize("text", ["It's <|endoftext|>x ΟΔΟΣ's", "e\u0301te\u0301 ÀÉ\u00a0b\x1cc\td\r\n9,99€ _x_", "日本語\u3000テキスト İI", "\x85 ½²x ªµß\xad\xa0\x7f \x01 Ñ’s"])
 def test_words_encode_like_the_whole_text(text):
     encoder = packing.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,16 +1,17 @@
 """Finding benchmark items in training texts by greedy string tiling.
 
 Runs of words shared with an item are seeds, found with a rolling (Karp-Rabin)
-hash.  Seeds grow into maximal matches; the longest match is marked as a tile,
-then the longest of what is left, and so on, no word being used twice.  The
-tiles may stand in any order, so an item is also caught when its passages were
-rearranged.  A text is contaminated when tiles cover enough of an item.
+hash.  An item with enough seeds in a text is tiled: the longest run that both
+share is marked, then the longest of what is left, and so on, no word being used
+twice.  These tiles may stand in any order, so an item is also caught when its
+passages were rearranged.  A text is contaminated when tiles cover enough of an
+item.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,24 +30,71 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"\w+")
 
 
-def greedy_tiles(matches: list[tuple[int, int, int]], text_words: int, item_words: int) -> int:
-    """Words of the item that tiles cover, given maximal matches (text place, item place, length)."""
-    text_used, item_used = np.zeros(text_words, bool), np.zeros(item_words, bool)
-    queue = [(-n, i, j) for i, j, n in matches]
-    heapq.heapify(queue)
-    covered = 0
-    while queue and covered < item_words:
-        n, i, j = heapq.heappop(queue)
-        free = ~(text_used[i : i - n] | item_used[j : j - n])
-        if free.all():
-            text_used[i : i - n] = item_used[j : j - n] = True
-            covered -= n
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
-        for start, end in edges.reshape(-1, 2).tolist():
-            if end - start >= TILE_WORDS:
-                heapq.heappush(queue, (start - end, i + start, j + start))
-    return covered
+def rolling_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Karp-Rabin hash of the ``length`` words from each word on."""
+    if length > len(numbers):
+        return np.empty(0, np.uint64)
+    # Every doubling joins the hashes of two neighbouring runs; ``length`` is put together from those.
+    total, at, run, size = np.zeros(len(numbers) + 1, np.uint64), 0, numbers, 1
+    while True:
+        if length & size:
+            n = len(numbers) - at - size + 1
+            total = total[:n] * np.uint64(pow(int(BASE), size, 2**64)) + run[at : at + n]
+            at += size
+        if at == length:
+            return total
+        run = run[:-size] * np.uint64(pow(int(BASE), size, 2**64)) + run[size:]
+        size *= 2
+
+
+def free_runs(used: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` unused words follow each other."""
+    taken = np.concatenate([[0], np.cumsum(used)])
+    return np.flatnonzero(taken[length:] == taken[:-length])
+
+
+def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> int:
+    """Words of the item that tiles cover.
+
+    The longest run of unused words that text and item share becomes a tile
+    (the first in the item, then in the text), until none has ``shortest``
+    words.  Memory grows with the texts' lengths only, however often a run repeats.
+    """
+    text_used, item_used = np.zeros(len(text), bool), np.zeros(len(item), bool)
+    longest = min(len(text), len(item))
+
+    def shared(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts in the item of runs that the text has too; hashes and starts of the text's runs."""
+        starts, places = free_runs(item_used, length), free_runs(text_used, length)
+        wanted, hashes = rolling_hashes(item, length)[starts], rolling_hashes(text, length)[places]
+        return starts[np.isin(wanted, hashes)], hashes, places
+
+    while longest >= shortest:
+        low, high = shortest - 1, longest  # the longest shared run lies between
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(shared(middle)[0]) else (low, middle - 1)
+        if low < shortest:
+            break
+        longest = low
+        starts, hashes, places = shared(longest)
+        where = defaultdict(list)
+        item_hashes = rolling_hashes(item, longest)
+        useful = np.isin(hashes, item_hashes[starts])
+        for h, place in zip(hashes[useful][::-1].tolist(), places[useful][::-1].tolist()):
+            where[h].append(place)
+        for start in starts.tolist():
+            if item_used[start : start + longest].any():
+                continue
+            left = where[int(item_hashes[start])]
+            while left:
+                place = left.pop()
+                if not text_used[place] and not text_used[place + longest - 1]:
+                    if (text[place : place + longest] == item[start : start + longest]).all():
+                        text_used[place : place + longest] = item_used[start : start + longest] = True
+                        break
+        longest -= 1
+    return int(item_used.sum())
 
 
 @dataclass(frozen=True)
@@ -65,14 +113,20 @@ class Items:
         return [self.numbers(t) for t in self.texts]
 
     @cached_property
-    def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, item and place of every run of ``TILE_WORDS`` words, sorted by hash."""
-        hashes = [rolling_hashes(w) for w in self.words]
-        sizes = [len(h) for h in hashes]
-        every = np.concatenate([np.empty(0, np.uint64), *hashes])
-        order = np.argsort(every, kind="stable")
-        places = np.concatenate([np.empty(0, np.int64), *map(np.arange, sizes)])
-        return every[order], np.repeat(np.arange(len(sizes)), sizes)[order], places[order]
+    def seeds(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length: hash, item and place of every run of so many words, sorted by hash.
+
+        Runs have ``TILE_WORDS`` words, or all words of a shorter item.
+        """
+        made = {}
+        for length in sorted({min(TILE_WORDS, len(w)) for w in self.words}):
+            own = [k for k, w in enumerate(self.words) if min(TILE_WORDS, len(w)) == length]
+            hashes = [rolling_hashes(self.words[k], length) for k in own]
+            every = np.concatenate(hashes)
+            order = np.argsort(every, kind="stable")
+            places = np.concatenate([np.arange(len(h)) for h in hashes])
+            made[length] = every[order], np.repeat(own, [len(h) for h in hashes])[order], places[order]
+        return made
 
     def numbers(self, text: str) -> np.ndarray:
         """The text's words as numbers; 0 for words that no item has."""
@@ -82,63 +136,38 @@ class Items:
     def found_in(self, text: str | None, min_coverage: float) -> list[tuple[int, float]]:
         """Items that the text contains, with the covered share of their words."""
         numbers = self.numbers(text or "")
-        hashes, items, places = self.seeds
-        mine = rolling_hashes(numbers)
-        shared = np.flatnonzero(np.convolve(numbers == 0, np.ones(TILE_WORDS), "valid") == 0) if len(mine) else []
-        first = np.searchsorted(hashes, mine[shared], side="left") if len(shared) else np.empty(0, int)
-        last = np.searchsorted(hashes, mine[shared], side="right") if len(shared) else first
-        counts = last - first
-        if not counts.sum():
-            return []
-        hit = np.repeat(first, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at, item, place = np.repeat(shared, counts), items[hit], places[hit]
         found = []
-        for k in np.unique(item).tolist():
-            words = self.words[k]
-            own = item == k
-            seen = np.zeros(len(words) + 1, int)
-            np.add.at(seen, np.unique(place[own]), 1)
-            np.add.at(seen, np.unique(place[own]) + TILE_WORDS, -1)
-            if (np.cumsum(seen[:-1]) > 0).sum() < min_coverage * len(words):
-                continue
-            covered = greedy_tiles(maximal_matches(at[own], place[own], numbers, words), len(numbers), len(words))
-            if covered >= min_coverage * len(words):
-                found.append((self.ids[k], covered / len(words)))
+        for length, (hashes, items, places) in self.seeds.items():
+            known = free_runs(numbers == 0, length) if len(numbers) >= length else []
+            mine = np.unique(rolling_hashes(numbers, length)[known]) if len(known) else np.empty(0, np.uint64)
+            first, last = np.searchsorted(hashes, mine, side="left"), np.searchsorted(hashes, mine, side="right")
+            counts = last - first
+            hit = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            item, place = items[hit], places[hit]
+            for k in np.unique(item).tolist():
+                words = self.words[k]
+                seen = np.zeros(len(words) + 1, int)
+                seen[place[item == k]] += 1
+                seen[place[item == k] + length] -= 1
+                if (np.cumsum(seen[:-1]) > 0).sum() < min_coverage * len(words):
+                    continue
+                covered = greedy_tiles(numbers, words, length)
+                if covered >= min_coverage * len(words):
+                    found.append((self.ids[k], covered / len(words)))
         return found
 
 
-def rolling_hashes(numbers: np.ndarray) -> np.ndarray:
-    """Karp-Rabin hash of the ``TILE_WORDS`` words from each word on."""
-    n = max(0, len(numbers) - TILE_WORDS + 1)
-    total = np.zeros(n, np.uint64)
-    for k in range(TILE_WORDS):
-        total = total * BASE + numbers[k : k + n]
-    return total
-
-
-def maximal_matches(at: np.ndarray, place: np.ndarray, text: np.ndarray, item: np.ndarray) -> list[tuple[int, int, int]]:
-    """Seeds joined along their diagonals, after comparing their words."""
-    same = np.all([text[at + k] == item[place + k] for k in range(TILE_WORDS)], axis=0)
-    order = np.lexsort((at[same], at[same] - place[same]))
-    at, place = at[same][order], place[same][order]
-    if not len(at):
-        return []
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(at - place) != 0)) + 1
-    starts, ends = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(at)]])
-    return list(zip(at[starts].tolist(), place[starts].tolist(), (ends - starts + TILE_WORDS - 1).tolist()))
-
-
 def item_blocks(benchmark: DataFrame) -> list[Items]:
-    """The benchmark's items of at least ``TILE_WORDS`` words, in blocks of bounded size.
+    """The benchmark's items, in blocks of bounded size.
 
-    Rows without an id or text are left out.
+    Rows without an id, a text or a word in it are left out.
     """
     benchmark = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     blocks = (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     made = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        rows = sorted(r for r in rows if len(WORD.findall(r["text"])) >= TILE_WORDS)
+        rows = sorted(r for r in rows if WORD.search(r["text"]))
         if rows:
             made.append(Items([r["item_id"] for r in rows], [r["text"] for r in rows]))
     return made

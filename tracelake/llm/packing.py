@@ -41,54 +41,53 @@ END_OF_DOCUMENT = 1
 BINS = 64
 PATTERN_DOCUMENTS = 4
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts, remembering the ids of words seen before.
 
     For byte-level tokenizers that fold case, drop white space and split the
     rest by a pattern: each word is encoded by itself, which gives the same ids
-    as the whole text and is several times faster.
+    as the whole text and is several times faster.  Maps a word to its ids as
+    little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
         self.pattern = regex.compile(pattern)
-        # The same for lower-case ASCII, where the standard library is faster.
-        self.ascii_pattern = re.compile(
-            pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").replace(r"\s", r"\t-\r\x20")
+        # The same for texts of Latin-1 characters, where the standard library is faster.
+        latin = [chr(n) for n in range(256)]
+        letters, numbers = ("".join(c for c in latin if unicodedata.category(c)[0] == kind) for kind in "LN")
+        self.latin_pattern = re.compile(
+            pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers).replace(r"\s", r"\t-\r\x20\x85\xa0")
         )
+        # In the vocabulary a byte stands for itself if it is visible in Latin-1; the others are numbered from 256.
+        hidden = [n for n in range(256) if n == 32 or not chr(n).isprintable()]
+        self.signs = {n: 256 + k for k, n in enumerate(hidden)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit numbers."""
         if any(s in text for s in self.special):
-            return self.encode_plainly(text)
-        if text.isascii():
-            words = self.ascii_pattern.findall(text.lower())
-        else:  # a capital sigma becomes a plain one, wherever it stands
-            words = self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in [w for w in words if w not in known]:
-            known[word] = self.encode_word(word)
-        return b"".join(map(known.__getitem__, words))
-
-    def encode_word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():  # such bytes stand for themselves in the vocabulary
-            ids = [token.id for token in self.model.tokenize(word)]
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        return self.encode_plainly(word)
-
-    def encode_plainly(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        try:
+            text.encode("latin-1")
+            words = self.latin_pattern.findall(text.lower())
+        except UnicodeEncodeError:  # a capital sigma becomes a plain one, wherever it stands
+            words = self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.signs))
+        ids = self[word] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
 
 
 @lru_cache(maxsize=2)
