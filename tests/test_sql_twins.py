@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duck_views
 from tests.conftest import data_dir
-from tracelake.runs import analytics, costs, ingest, jobs, reports, spans, streams
+from tracelake.runs import analytics, costs, ingest, insights, jobs, reports, spans, streams
 
 JOBS = [
     (spans, "span_durations"), (spans, "payload_previews"), (spans, "validate_span_contract"),
@@ -15,7 +15,8 @@ JOBS = [
     (analytics, "tool_call_summary"), (analytics, "agent_version_comparison"),
     (jobs, "hours_to_refresh"), (jobs, "silver_to_gold_hour"), (spans, "write_span_log"),
     (reports, "failure_causes"), (reports, "model_error_rate"), (reports, "silver_consistency_check"),
-    (reports, "sql_agent_report"),
+    (reports, "sql_agent_report"), (insights, "peak_llm_concurrency"), (insights, "frequent_step_paths"),
+    (insights, "model_switch_costs"), (insights, "cost_level_shifts"), (insights, "stream_failure_alerts"),
 ]
 
 

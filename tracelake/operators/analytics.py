@@ -14,7 +14,7 @@ SPIKE_WINDOW_HOURS = 24
 SPIKE_Z = 3.0
 # Relative standard deviation asked of the distinct-count sketch; the
 # estimate must stay within 5% of the exact count.
-APPROX_USERS_RSD = 0.01
+USER_SKETCH_BITS = 14
 # Relative rank error of the percentile sketch: 1 / accuracy.
 APPROX_PERCENTILE_ACCURACY = 10_000
 
@@ -158,11 +158,11 @@ def redelivery_report(bronze: DataFrame) -> DataFrame:
 
 
 def unique_users_hourly_approx(silver: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per agent, customer and hour."""
+    """HyperLogLog estimate of distinct users per agent, customer and hour; small counts are exact."""
     return (
         silver.withColumn("hour_bucket", utc_hour("conversation_start"))
         .groupBy(*GROUP_KEYS, "hour_bucket")
-        .agg(F.approx_count_distinct("user_id_hashed", APPROX_USERS_RSD).alias("approx_unique_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id_hashed", USER_SKETCH_BITS)).alias("approx_unique_users"))
     )
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.aggregates import long_sum
 from tracelake.functions.json_body import first_value, is_single_json, wrapped_value
 from tracelake.functions.sizing import broadcast_if_small
 
@@ -227,3 +228,28 @@ def render_requests(prompts: DataFrame) -> DataFrame:
         .when(fam == TITAN, titan)
     )
     return prompts.select("request_id", F.when(ok, body).alias("body"), (~ok).alias("rejected"))
+
+
+def model_switch_costs(spans: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per agent and listed model, what the agent's calls cost and would cost on that model.
+
+    Takes deduplicated spans.  Only calls on a listed model count.  Tokens are
+    summed per agent and model first, so the price list meets one row per agent.
+    """
+    calls = spans.where(F.col("span_kind") == "llm_call").select("agent_name", "llm_usage.*")
+    tokens = calls.groupBy("agent_name", "model").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.coalesce(long_sum("input_tokens"), F.lit(0)).alias("input_tokens"),
+        F.coalesce(long_sum("output_tokens"), F.lit(0)).alias("output_tokens"),
+    )
+    own = price_usage(tokens, prices).where("is_priced")
+    agents = own.groupBy("agent_name").agg(
+        F.sum("calls").alias("calls"), F.sum("cost_usd").alias("current_cost_usd"),
+        F.sum("input_tokens").alias("input_tokens"), F.sum("output_tokens").alias("output_tokens"),
+    )
+    return agents.crossJoin(prices).select(
+        "agent_name", F.col("model").alias("candidate_model"), "calls", "current_cost_usd",
+        list_cost(
+            F.col("input_tokens"), F.col("output_tokens"), F.col("input_usd_per_mtok"), F.col("output_usd_per_mtok")
+        ).alias("candidate_cost_usd"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tracelake.functions.sizing import broadcast_if_small
 from tracelake.functions.times import elapsed_ms, parse_iso
 
 PREVIEW_CHARS = 500
@@ -97,6 +98,8 @@ WALK_SCHEMA = StructType(
         StructField("task", IntegerType()),
         StructField("parent", StringType()),
         StructField("unresolved", BooleanType()),
+        StructField("enclosing", IntegerType()),
+        StructField("outer_end", LongType()),
         StructField("summary", BooleanType()),
         StructField("stack_ends", ArrayType(LongType())),
         StructField("stack_ids", ArrayType(StringType())),
@@ -112,13 +115,17 @@ CARRY_SCHEMA = StructType(
 )
 
 
-def link_spans(spans: DataFrame) -> DataFrame:
-    """Each span's parent: the innermost earlier span of its trace enclosing it.
+def span_order(start: Column, end: Column) -> list[Column]:
+    """Order in which a span of a trace comes after all that enclose it; the event id settles full ties."""
+    return [
+        start, -end, _kind_rank(F.col("span_kind")), F.coalesce(F.col("span_kind"), F.lit("")), F.col("span_id"),
+        F.col("event_id"),
+    ]
 
-    Spans are ordered by start ascending, end descending, kind rank, kind,
-    then span id; span A encloses B when A comes first and ends no earlier,
-    and B's parent is the last such A.  Spans whose start or end does not
-    parse are left out.
+
+def _walk_traces(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every span with the spans enclosing it, as far as one task sees them, and
+    the stacks that tasks take over from those before them.
 
     The parent is found with a stack of the spans that may still enclose a
     later one (ends non-increasing from bottom to top).  Spark range-
@@ -136,15 +143,11 @@ def link_spans(spans: DataFrame) -> DataFrame:
         "event_id",
         "trace_id",
         "span_id",
-        F.coalesce(F.col("span_kind"), F.lit("")).alias("kind"),
-        _kind_rank(F.col("span_kind")).alias("kind_rank"),
+        "span_kind",
         F.unix_micros(parse_iso("start_time")).alias("start_us"),
         F.unix_micros(parse_iso("end_time")).alias("end_us"),
     ).where(F.col("start_us").isNotNull() & F.col("end_us").isNotNull())
-    order = [
-        F.col("trace_id"), F.col("start_us"), F.col("end_us").desc(),
-        F.col("kind_rank"), F.col("kind"), F.col("span_id"),
-    ]
+    order = [F.col("trace_id"), *span_order(F.col("start_us"), F.col("end_us"))]
     ranged = (
         timed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -170,7 +173,8 @@ def link_spans(spans: DataFrame) -> DataFrame:
                 while stack and stack[-1][0] < end:
                     stack.pop()
                 parent = stack[-1][1] if stack else None
-                rows.append((event_id, t, span_id, int(end), int(tk), parent, not stack))
+                outer_end = stack[0][0] if stack else int(end)
+                rows.append((event_id, t, span_id, int(end), int(tk), parent, not stack, len(stack), outer_end))
                 stack.append((int(end), span_id))
             if len(rows) >= 10_000:
                 yield _walk_rows(rows)
@@ -189,6 +193,8 @@ def link_spans(spans: DataFrame) -> DataFrame:
                     "task": [s[1] for s in summaries],
                     "parent": [None] * n,
                     "unresolved": [None] * n,
+                    "enclosing": pd.array([None] * n, dtype="Int32"),
+                    "outer_end": pd.array([None] * n, dtype="Int64"),
                     "summary": [True] * n,
                     "stack_ends": [s[2] for s in summaries],
                     "stack_ids": [s[3] for s in summaries],
@@ -197,7 +203,10 @@ def link_spans(spans: DataFrame) -> DataFrame:
 
     def _walk_rows(rows):
         return pd.DataFrame(
-            rows, columns=["event_id", "trace_id", "span_id", "end_us", "task", "parent", "unresolved"]
+            rows,
+            columns=[
+                "event_id", "trace_id", "span_id", "end_us", "task", "parent", "unresolved", "enclosing", "outer_end"
+            ],
         ).assign(summary=False, stack_ends=None, stack_ids=None)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -223,6 +232,18 @@ def link_spans(spans: DataFrame) -> DataFrame:
         .groupBy("trace_id")
         .applyInPandas(fold, CARRY_SCHEMA)
     )
+    return rows, carry
+
+
+def link_spans(spans: DataFrame) -> DataFrame:
+    """Each span's parent: the innermost earlier span of its trace enclosing it.
+
+    Spans are ordered by start ascending, end descending, kind rank, kind,
+    then span id; span A encloses B when A comes first and ends no earlier,
+    and B's parent is the last such A.  Spans whose start or end does not
+    parse are left out.
+    """
+    rows, carry = _walk_traces(spans)
     from_carry = F.try_element_at(
         F.filter(
             F.arrays_zip(F.col("carry_ends").alias("e"), F.col("carry_ids").alias("i")),
@@ -239,6 +260,18 @@ def link_spans(spans: DataFrame) -> DataFrame:
     return local.unionByName(fixed)
 
 
+def span_depths(spans: DataFrame) -> DataFrame:
+    """``(event_id, trace_id, depth)``: 1 for a span without a parent in
+    :func:`link_spans`, else one more than that very parent."""
+    rows, carry = _walk_traces(spans)
+    # The outermost span of a task's stack is itself enclosed by spans of earlier tasks.
+    further = F.size(F.filter("carry_ends", lambda end: end >= F.col("outer_end")))
+    return rows.join(broadcast_if_small(carry), ["trace_id", "task"], "left").select(
+        "event_id", "trace_id",
+        (1 + F.col("enclosing") + F.when(F.col("carry_ends").isNull(), 0).otherwise(further)).cast("bigint").alias("depth"),
+    )
+
+
 def propagate_errors(spans: DataFrame) -> DataFrame:
     """Mark every ancestor of a failed span with that failure.
 

@@ -68,10 +68,27 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
+def schema_of(**types: str) -> StructType:
+    """A schema from column names and type names."""
+    schema = StructType()
+    for name, type_name in types.items():
+        schema.add(name, type_name)
+    return schema
+
+
 SILVER = TableSpec("silver_conversations", SILVER_SCHEMA, SILVER_KEYS, SILVER_PARTITIONS, ["agent_name"], keys_fix_partition=False)
 HOURLY = TableSpec("gold_agent_hourly", HOURLY_SCHEMA, HOURLY_KEYS, HOURLY_PARTITIONS, ["agent_name"])
 DAILY = TableSpec("gold_daily_summary", DAILY_SCHEMA, DAILY_KEYS, DAILY_PARTITIONS, ["agent_name"])
 
+GOLD_SUMMARIES = TableSpec(
+    "gold_hourly_summaries",
+    schema_of(
+        agent_name="string", customer_id="string", hour_bucket="timestamp", conversations="long", users="binary",
+        latencies="binary", bucket_date="date",
+    ),
+    HOURLY_KEYS, ["bucket_date"], always_set="conversations",
+)
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written at ``path``.
@@ -193,6 +210,21 @@ def replace_rows(spark: SparkSession, path: str, outdated: Column, source: DataF
     return src.count()
 
 
+def replace_keys(
+    spark: SparkSession, path: str, keys: DataFrame, partitions: DataFrame, source: DataFrame, spec: TableSpec
+) -> None:
+    """Put ``source`` in the place of all rows with the given ``keys``.
+
+    For callers that know in which ``partitions`` those rows lie: no other
+    partition is read or written, whatever the size of the table.  Keys that
+    ``source`` lacks are removed.
+    """
+    touched = partitions.select(*spec.partitions).unionByName(source.select(*spec.partitions)).distinct()
+    touched = touched.checkpoint(eager=True)
+    kept = unmatched_rows(partitions_of(read_managed(spark, path, spec), touched, spec), keys, spec.keys)
+    _rewrite(path, spec, touched, kept, source)
+
+
 def partitions_of(target: DataFrame, touched: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of ``target`` in the ``touched`` partitions; other dates are not read."""
     if spec.date_partition:
