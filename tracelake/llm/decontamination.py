@@ -139,7 +139,9 @@ class Items:
         found = []
         for length, (hashes, items, places) in self.seeds.items():
             known = free_runs(numbers == 0, length) if len(numbers) >= length else []
-            mine = np.unique(rolling_hashes(numbers, length)[known]) if len(known) else np.empty(0, np.uint64)
+            mine = rolling_hashes(numbers, length)[known] if len(known) else np.empty(0, np.uint64)
+            nearest = np.minimum(np.searchsorted(hashes, mine), len(hashes) - 1)
+            mine = np.unique(mine[hashes[nearest] == mine])
             first, last = np.searchsorted(hashes, mine, side="left"), np.searchsorted(hashes, mine, side="right")
             counts = last - first
             hit = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
