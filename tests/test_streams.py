@@ -130,6 +130,27 @@ def test_stream_silver_keeps_the_last_hour_with_a_conversation(spark):
     assert sorted((r.trace_id, r.llm_call_count) for r in got) == [("far", None), ("near", 2)]
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_stream_silver_keeps_traces_apart_that_share_event_ids(spark, batches):
+    start = dt.datetime(2026, 5, 17, 9)
+
+    def span(event, trace, kind, minute):
+        usage = (1, minute, 0.1, "m") if kind == "llm_call" else None
+        return span_row(event, trace, "agent", kind, event, start, 10, "ok", usage, USER_A,
+                        ingested=start + dt.timedelta(minutes=minute))
+
+    rows = [span("root", "a", "conversation", 1), span("call", "a", "llm_call", 2),
+            span("root", "b", "conversation", 3), span("call", "b", "llm_call", 4), span("call", "b", "llm_call", 5)]
+    work = new_work_dir(spark, "test-shared-ids")
+    for part in [rows] if batches == 1 else [rows[:2], rows[2:]]:
+        bronze_df(spark, part).coalesce(1).write.mode("append").parquet(f"{work}/files")
+        bronze_streams.stream_silver_refresh(
+            spark, f"{work}/files", f"{work}/files", f"{work}/silver", f"{work}/ckpt", trigger=None
+        ).awaitTermination()
+    got = read_managed(spark, f"{work}/silver", SILVER).collect()
+    assert sorted((r.trace_id, r.llm_call_count, r.output_tokens) for r in got) == [("a", 1, 2), ("b", 1, 5)]
+
+
 def test_upsert_creates_only_an_absent_table(spark):
     path = f"{new_work_dir(spark, 'test-absent')}/counts"
     row = spark.createDataFrame([("a", dt.date(2026, 5, 17), 1)], bronze_streams.AGENT_COUNTS_TABLE.schema)

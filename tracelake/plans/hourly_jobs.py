@@ -189,18 +189,24 @@ def arrival_hour_number() -> Column:
 
 
 def conversations_of_last_run(
-    bronze: DataFrame, runs: DataFrame, context_hours: int = 1, now: Column | None = None
+    bronze: DataFrame,
+    runs: DataFrame,
+    context_hours: int = 1,
+    now: Column | None = None,
+    traces_apart: bool = False,
 ) -> DataFrame:
     """Per trace, the conversation of its last run that yields one.
 
     ``runs`` has distinct (trace_id, _run), the hours for which a trace is
     built; each run reads the trace's spans within ``context_hours``.  The run
     hour is put before the event and trace ids, so spans are deduplicated and
-    conversations built per run.
+    conversations built per run.  An event id that several traces share counts
+    once in a run, or once per trace with ``traces_apart``.
     """
     rows = bronze.join(runs, "trace_id").where(F.abs(arrival_hour_number() - F.col("_run")) <= context_hours)
     run = F.concat(F.col("_run").cast("string"), F.lit("/"))
-    per_run = rows.withColumns({c: F.concat(run, c) for c in ("event_id", "trace_id")}).drop("_run")
+    event = F.concat("trace_id", F.lit("/"), "event_id") if traces_apart else F.col("event_id")
+    per_run = rows.withColumns({"event_id": F.concat(run, event), "trace_id": F.concat(run, "trace_id")}).drop("_run")
     built = silver.reconstruct_conversations(per_run, now)
     run_hour = F.substring_index("trace_id", "/", 1).cast("bigint")
     trace = F.expr("substring(trace_id, locate('/', trace_id) + 1)")

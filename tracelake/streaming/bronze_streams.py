@@ -116,7 +116,9 @@ def refresh_conversations(
     ``context_hours`` around its latest arrival hour that yields one.
 
     All arrival hours of a trace count, not only those of the batch: a late
-    span can complete the conversation of an hour before it.  They are found by
+    span can complete the conversation of an hour before it.  Every trace is
+    rebuilt from its own rows alone, even if another has events of the same id,
+    so the result does not depend on which traces share a batch.  Hours are found by
     trace id alone; whole spans are then read from those hours only.
     """
     traces = batch.select("trace_id").distinct()
@@ -127,7 +129,8 @@ def refresh_conversations(
         .checkpoint(eager=True)
     )
     hours = [r["_run"] for r in runs.select("_run").distinct().collect()]
-    return conversations_of_last_run(bronze.where(arrival_hour_number().isin(hours)), runs, context_hours, now)
+    near = bronze.where(arrival_hour_number().isin(hours))
+    return conversations_of_last_run(near, runs, context_hours, now, traces_apart=True)
 
 
 def stream_silver_refresh(
