@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck_views
 from tests.conftest import data_dir
 from tests.golden import DAY, USER_A, bronze_df, iso, span_row
-from tracelake.operators import gold, paths, silver, timing, trends
+from tracelake.operators import analytics, gold, paths, silver, timing, trends
 from tracelake.operators.enrich import KIND_RANK
 from tracelake.plans import full_run
 from tracelake.runs import insights
@@ -148,6 +148,14 @@ def test_cost_shift_is_found_and_steady_cost_is_not(spark):
     assert got["flat"].score is None and got["flat"].change_date is None
 
 
+def test_small_user_counts_are_exact(spark):
+    users = spark.range(9 * 3000).selectExpr(
+        "concat('agent ', id % 3000) AS agent_name", "'c' AS customer_id", "timestamp'2026-05-17 10:00' AS conversation_start",
+        "sha2(string(id), 256) AS user_id_hashed",
+    )
+    assert analytics.unique_users_hourly_approx(users).where("approx_unique_users <> 9").count() == 0
+
+
 def gold_rows(df):
     return sorted(map(str, df.drop("processed_at", "bucket_date").collect()))
 
