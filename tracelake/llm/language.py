@@ -9,7 +9,6 @@ marked unreliable.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +28,6 @@ DICTIONARY_BYTES = 64 * 1024
 PIECE_BYTES = 4096
 MIN_MARGIN = 0.02
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def train_dictionaries(
     labelled: DataFrame, samples: int = SAMPLES_PER_LANGUAGE, max_bytes: int = DICTIONARY_BYTES
@@ -49,9 +46,12 @@ def train_dictionaries(
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(samples / n)).otherwise(share)
+    # Anywhere in the text, so that long texts do not teach their openings only.
+    places = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text", F.lit("excerpt")), places) + 1).cast("int")
     drawn = (
         known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-        .select("lang", F.substring("text", 1, EXCERPT_CHARS).alias("excerpt"), F.xxhash64("text").alias("order"))
+        .select("lang", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"), F.xxhash64("text").alias("order"))
         .distinct()
     )
     texts: dict[str, list[bytes]] = {lang: [] for lang in sorted(counts, key=lambda k: (-counts[k], k))}
@@ -92,7 +92,7 @@ def identify_language(text: Column, dictionaries: dict[str, bytes], min_margin:
     names, contents = list(dictionaries), tuple(dictionaries.values())
 
     def judge(value: str | None) -> tuple[str, float, bool]:
-        if not names or value is None or not LETTER.search(value):
+        if not names or value is None or not any(map(str.isalpha, value)):
             return UNDETERMINED, 0.0, False
         sizes = compressed_sizes(value, contents)
         best, *others = np.sort(sizes)
